@@ -1,0 +1,99 @@
+"""Upsert of arrival batches into a trip table keyed by ``trip_id``, safe to stop and restart.
+
+The table is merge-on-read: applying a batch writes only that batch's latest version per trip
+as a new layer and then records the batch in a commit log. Reading the table resolves the
+committed layers to the latest version per trip (a new id is inserted, an existing id is
+replaced only by a later ``received_at``, older or equal records change nothing). Applying a
+batch costs work proportional to the batch, not to the table; :func:`compact` folds the layers
+into one when reads get slow.
+
+A stop at any point is safe: a layer written without its commit record is invisible and is
+rewritten when the batch is applied again; a committed batch is skipped on restart.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokeshare.operators.dedupe import latest_per_key
+
+KEY = ["trip_id"]
+VERSION = "received_at"
+
+
+class BatchStop(RuntimeError):
+    """Raised to simulate or signal a stop in the middle of applying batches."""
+
+
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(os.path.join(table_dir, "_commits"))
+    except AnalysisException:
+        return None
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Batch ids already applied, in commit order (one small row per batch)."""
+    log = _commits(spark, table_dir)
+    if log is None:
+        return []
+    return [r.batch_id for r in log.orderBy("seq", "batch_id").collect()]
+
+
+def apply_batches(
+    spark: SparkSession,
+    table_dir: str,
+    batches: Iterable[tuple[str, DataFrame]],
+    batches_per_commit: int = 1,
+    stop_after_layer: str | None = None,
+) -> list[str]:
+    """Apply batches in the given order, skipping committed ones; returns the ids applied.
+
+    Up to ``batches_per_commit`` pending batches are folded into one layer and committed
+    together; since the latest version wins whatever the order, the result equals applying
+    them one by one. ``stop_after_layer`` names a batch after whose layer write (before the
+    commit record) the run stops with :class:`BatchStop`, to exercise recovery.
+    """
+    done = set(committed_batches(spark, table_dir))
+    seq = len(done)
+    pending = [(b, rows) for b, rows in batches if b not in done]
+    applied: list[str] = []
+    for start in range(0, len(pending), batches_per_commit):
+        group = pending[start : start + batches_per_commit]
+        layer_id = group[0][0]
+        rows = group[0][1]
+        for _, more in group[1:]:
+            rows = rows.unionByName(more)
+        layer = latest_per_key(rows, KEY, VERSION)
+        layer.write.mode("overwrite").parquet(os.path.join(table_dir, "layers", f"layer={layer_id}"))
+        ids = [b for b, _ in group]
+        if stop_after_layer is not None and stop_after_layer in ids:
+            raise BatchStop(f"stopped after writing the layer holding batch {stop_after_layer}")
+        records = [(b, seq + i, layer_id) for i, b in enumerate(ids)]
+        spark.createDataFrame(records, "batch_id string, seq long, layer string").write.mode(
+            "append"
+        ).parquet(os.path.join(table_dir, "_commits"))
+        seq += len(ids)
+        applied.extend(ids)
+    return applied
+
+
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current table: the latest committed version of every trip id."""
+    log = _commits(spark, table_dir)
+    layers = spark.read.parquet(os.path.join(table_dir, "layers"))
+    if log is None:
+        return latest_per_key(layers.limit(0).drop("layer"), KEY, VERSION)
+    committed = log.select(F.col("layer").cast("string").alias("__layer")).distinct()
+    rows = layers.join(committed, F.col("layer").cast("string") == F.col("__layer"), "left_semi")
+    return latest_per_key(rows.drop("layer"), KEY, VERSION)
+
+
+def compact(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Write the resolved table once to ``out_dir`` (a fresh folder) for fast reads."""
+    read_table(spark, table_dir).write.mode("overwrite").parquet(out_dir)
