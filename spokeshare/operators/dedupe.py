@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key_cols: Sequence[str], version_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``version_col``, columns unchanged.
 
-    Implemented as one aggregation of ``max(struct(version, *other columns))``: structs order
-    field by field, so the result is deterministic even between identical copies, reading rows
-    in any order gives the same answer, and exact repeats collapse. The aggregation shuffles by
-    key only, and only the surviving row per key and task crosses the network.
+    Rows are ranked within each key by version (newest first, then every other column as a
+    tie-break, so identical copies collapse and the result does not depend on the order rows
+    were read in) and the first is kept. Spark plans this as a per-task group limit before the
+    shuffle by key, so each task forwards only its newest row per key, then a final ranking.
     """
     keys = list(key_cols)
     others = [c for c in df.columns if c not in keys and c != version_col]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(version_col, *others)).alias("__latest"))
-    return latest.select(
-        *[F.col(c) for c in keys],
-        *[F.col(f"__latest.{c}").alias(c) for c in [version_col, *others]],
-    ).select(*df.columns)
+    order = [F.col(version_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others]]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop(
+        "__rank"
+    )

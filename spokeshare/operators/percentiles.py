@@ -2,15 +2,16 @@
 
 ``percentile`` / ``median`` keep every value of a group in one aggregation buffer, which is
 unbounded when one group (a bike type) holds a third of all trips. This operator finds the same
-order statistics in three bounded passes:
+order statistics in bounded steps:
 
-1. ``value -> weight``: duplicates collapse map-side, so a group contributes its distinct
-   values, not its rows.
-2. Approximate quantiles (Greenwald-Khanna, bounded memory) cut each group's value line into
-   ``buckets`` ranges of roughly equal row count. Exact per-bucket weights and their running
-   totals locate the bucket holding each wanted rank.
-3. Only the rows of those few buckets are ranked exactly, inside ``(group, bucket)`` windows of
-   about ``n / buckets`` rows each.
+1. ``(group, value) -> weight`` is the only pass over the input: duplicates collapse
+   map-side, so a group contributes its distinct values, not its rows. Row counts, non-null
+   counts and means come from these weights.
+2. Approximate quantiles of each group's distinct values (Greenwald-Khanna, bounded memory) cut
+   its value line into ``buckets`` ranges holding about the same number of distinct values.
+   Exact per-bucket weights and their running totals locate the bucket holding each wanted rank.
+3. Only the values of those few buckets are ranked exactly, inside ``(group, bucket)`` windows
+   of about ``n / buckets`` values each.
 
 The percentile at ``p`` interpolates linearly at 0-based position ``p * (n - 1)`` of the sorted
 non-null values, as SQL ``percentile_cont`` does. Groups are compared null-safely through a
@@ -33,62 +34,65 @@ def exact_percentiles(
     value_col: str,
     probs: Sequence[float],
     out_cols: Sequence[str],
-    extra_aggs: Sequence = (),
+    rows_col: str | None = None,
+    mean_col: str | None = None,
     buckets: int = 256,
 ) -> DataFrame:
     """One row per group (with at least one row) holding one column per probability.
 
-    ``extra_aggs`` are further aggregate columns of each group (counts, means) computed in the
-    same grouping pass. Groups whose values are all NULL get NULL percentiles.
+    ``rows_col`` and ``mean_col`` name optional output columns with the group's row count
+    (NULL values included) and the mean of its non-null values. Groups whose values are all
+    NULL get NULL percentiles and mean.
     """
     g = list(group_cols)
-    keyed = df.withColumn(_GK, F.struct(*[F.col(c) for c in g]))
-    groups = keyed.groupBy(_GK).agg(*(list(extra_aggs) or [F.count(F.lit(1)).alias("__rows")]))
-    if not extra_aggs:
-        groups = groups.drop("__rows")
-    extra_names = [c for c in groups.columns if c != _GK]
-    vals = keyed.select(_GK, F.col(value_col).alias("v")).where(F.col("v").isNotNull())
-
-    freq = vals.groupBy(_GK, "v").agg(F.count(F.lit(1)).alias("w"))
     fractions = [i / buckets for i in range(1, buckets)]
-    edges = vals.groupBy(_GK).agg(
-        F.percentile_approx("v", fractions, 10 * buckets).alias("edges"),
+    all_freq = df.groupBy(
+        F.struct(*[F.col(c) for c in g]).alias(_GK), F.col(value_col).alias("v")
+    ).agg(F.count(F.lit(1)).alias("w"))
+    groups = all_freq.groupBy(_GK).agg(
+        F.sum("w").alias("__rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("w"))), F.lit(0)).alias("__n"),
+        F.sum(F.col("v") * F.col("w")).alias("__sum"),
+        F.percentile_approx("v", fractions, 10 * buckets).alias("__edges"),
     )
-    fb = freq.join(edges, _GK).select(
-        _GK, "v", "w", F.size(F.filter("edges", lambda e: e < F.col("v"))).alias("bucket")
+    extras = []
+    if rows_col:
+        extras.append(F.col("__rows").alias(rows_col))
+    if mean_col:
+        extras.append(F.try_divide(F.col("__sum"), F.col("__n")).alias(mean_col))
+
+    freq = all_freq.where(F.col("v").isNotNull())
+    fb = freq.join(groups.select(_GK, "__edges"), _GK).select(
+        _GK, "v", "w", F.size(F.filter("__edges", lambda e: e < F.col("v"))).alias("bucket")
     )
     bucket_w = fb.groupBy(_GK, "bucket").agg(F.sum("w").alias("bw"))
-    running = Window.partitionBy(_GK).orderBy("bucket")
-    bucket_w = bucket_w.select(
-        _GK,
-        "bucket",
-        "bw",
-        (F.sum("bw").over(running) - F.col("bw")).alias("before"),
-        F.sum("bw").over(Window.partitionBy(_GK)).alias("n"),
+    bucket_w = bucket_w.withColumn(
+        "before", F.sum("bw").over(Window.partitionBy(_GK).orderBy("bucket")) - F.col("bw")
     )
 
-    targets = bucket_w.select(_GK, "n").distinct().select(
+    def pos(p: float):
+        return F.lit(float(p)) * (F.col("__n") - 1).cast("double")
+
+    ranks = groups.where(F.col("__n") > 0).select(
         _GK,
-        "n",
         F.explode(
-            F.array(*[F.struct(F.lit(i).alias("pi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-        ).alias("t"),
-    )
-    targets = targets.select(
-        _GK,
-        "t.pi",
-        (F.col("t.p") * (F.col("n") - 1).cast("double")).alias("pos"),
-        "n",
-    ).withColumn("r_lo", F.floor("pos").cast("long"))
-    targets = targets.withColumn(
-        "r_hi", F.least(F.col("r_lo") + 1, F.col("n") - 1)
-    ).withColumn("frac", F.col("pos") - F.col("r_lo").cast("double"))
-    ranks = targets.select(
-        _GK, "pi", F.explode(F.array(
-            F.struct(F.lit(0).alias("side"), F.col("r_lo").alias("r")),
-            F.struct(F.lit(1).alias("side"), F.col("r_hi").alias("r")),
-        )).alias("x")
-    ).select(_GK, "pi", "x.side", "x.r")
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("pi"),
+                        F.lit(side).alias("side"),
+                        (
+                            F.floor(pos(p)).cast("long")
+                            if side == 0
+                            else F.least(F.floor(pos(p)).cast("long") + 1, F.col("__n") - 1)
+                        ).alias("r"),
+                    )
+                    for i, p in enumerate(probs)
+                    for side in (0, 1)
+                ]
+            )
+        ).alias("x"),
+    ).select(_GK, "x.pi", "x.side", "x.r")
 
     located = ranks.join(bucket_w, _GK).where(
         (F.col("before") <= F.col("r")) & (F.col("r") < F.col("before") + F.col("bw"))
@@ -105,22 +109,22 @@ def exact_percentiles(
     picked = located.join(inside, [_GK, "bucket"]).where(
         (F.col("before") + F.col("cw") - F.col("w") <= F.col("r"))
         & (F.col("r") < F.col("before") + F.col("cw"))
-    ).select(_GK, "pi", "side", "v")
-
-    sides = picked.groupBy(_GK, "pi").agg(
-        F.max(F.when(F.col("side") == 0, F.col("v"))).alias("lo"),
-        F.max(F.when(F.col("side") == 1, F.col("v"))).alias("hi"),
-    )
-    interp = sides.join(targets.select(_GK, "pi", "frac"), [_GK, "pi"]).select(
-        _GK,
-        "pi",
-        F.when(F.col("frac") == 0, F.col("lo"))
-        .otherwise(F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo")))
-        .alias("val"),
     )
-    wide = interp.groupBy(_GK).agg(
-        *[F.max(F.when(F.col("pi") == i, F.col("val"))).alias(name) for i, name in enumerate(out_cols)]
+    sides = picked.groupBy(_GK).agg(
+        *[
+            F.max(F.when((F.col("pi") == i) & (F.col("side") == s), F.col("v"))).alias(f"__v{i}_{s}")
+            for i in range(len(probs))
+            for s in (0, 1)
+        ]
     )
-    return groups.join(wide, _GK, "left").select(
-        *[F.col(f"{_GK}.{c}").alias(c) for c in g], *extra_names, *out_cols
+
+    def interpolate(i: int, p: float):
+        frac = pos(p) - F.floor(pos(p)).cast("double")
+        lo, hi = F.col(f"__v{i}_0"), F.col(f"__v{i}_1")
+        return F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo))
+
+    return groups.join(sides, _GK, "left").select(
+        *[F.col(f"{_GK}.{c}").alias(c) for c in g],
+        *extras,
+        *[interpolate(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, out_cols))],
     )

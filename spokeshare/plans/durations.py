@@ -22,16 +22,12 @@ def duration_distribution(trips: DataFrame) -> DataFrame:
         "trip_duration_min",
         [0.5, 0.9, 0.95],
         ["median_duration", "p90_duration", "p95_duration"],
-        extra_aggs=[
-            F.count(F.lit(1)).alias("trips"),
-            round_half_up(F.avg("trip_duration_min"), 1).alias(
-                "avg_duration_min"
-            ),
-        ],
+        rows_col="trips",
+        mean_col="mean",
     ).select(
         "bike_type",
         "trips",
-        "avg_duration_min",
+        round_half_up("mean", 1).alias("avg_duration_min"),
         "median_duration",
         "p90_duration",
         "p95_duration",
@@ -46,7 +42,7 @@ def trip_characteristics(trips: DataFrame) -> DataFrame:
         "trip_duration_min",
         [0.5, 0.9],
         ["median", "p90"],
-        extra_aggs=[F.avg("trip_duration_min").alias("mean")],
+        mean_col="mean",
     )
     return stats.select(
         "bike_type",
@@ -64,10 +60,8 @@ def duration_by_user_type(trips: DataFrame) -> DataFrame:
         "trip_duration_min",
         [0.5, 0.9],
         ["median_duration", "p90_duration"],
-        extra_aggs=[
-            F.count(F.lit(1)).alias("trips"),
-            F.avg("trip_duration_min").alias("mean_duration"),
-        ],
+        rows_col="trips",
+        mean_col="mean_duration",
     ).select("user_type", "bike_type", "trips", "mean_duration", "median_duration", "p90_duration")
 
 
