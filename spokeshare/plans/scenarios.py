@@ -312,29 +312,47 @@ def scenario_tradeoffs(
     )
 
 
+# Assumptions used only in yearly cost arithmetic: overridden as doubles, so a searched value is
+# not cut to a whole number. Bundle sizes and prices keep their exact types.
+CONTINUOUS_COLUMNS = ("fleet_size", "lifespan_years", "dock_lifespan_years")
+
+
 def apply_overrides(rates: DataFrame, overrides: DataFrame) -> DataFrame:
     """Assumption rows per variant with one value replaced.
 
     ``overrides`` holds variant keys plus ``target_type``, ``parameter`` and ``value``. For each
     variant every assumption row is repeated; the row of ``target_type`` gets ``value`` in the
-    column named by ``parameter`` (``trips_per_bike_per_day`` replaces the rate ``u``).
+    column named by ``parameter``. ``trips_per_bike_per_day`` replaces the rate ``u`` directly;
+    any other override recomputes ``u`` from the row's trips, fleet and days, so a changed fleet
+    size changes utilization too.
     """
     types = {f.name: f.dataType for f in rates.schema.fields}
     j = overrides.crossJoin(rates)
     hit = F.col("bike_type") == F.col("target_type")
     out = []
     for name in rates.columns:
-        param = "trips_per_bike_per_day" if name == "u" else name
-        if name in ASSUMPTION_COLUMNS or name == "u":
+        if name == "u":
+            continue
+        if name in ASSUMPTION_COLUMNS:
+            target = "double" if name in CONTINUOUS_COLUMNS else types[name]
             out.append(
-                F.when(hit & (F.col("parameter") == param), F.col("value").cast(types[name]))
-                .otherwise(F.col(name))
+                F.when(hit & (F.col("parameter") == name), F.col("value").cast(target))
+                .otherwise(F.col(name).cast(target))
                 .alias(name)
             )
         else:
             out.append(F.col(name))
     keys = [c for c in overrides.columns if c not in ("target_type", "parameter", "value")]
-    return j.select(*keys, *out)
+    rate_hit = hit & (F.col("parameter") == "trips_per_bike_per_day")
+    recomputed = safe_div(safe_div(_d("total_trips"), F.col("fleet_size")), F.col("days"))
+    return j.select(*keys, *out, "parameter", "value", "target_type", rate_hit.alias("__rate_hit"), "u").select(
+        *keys,
+        *[c for c in rates.columns if c != "u"],
+        F.when(F.col("__rate_hit"), _d("value"))
+        .when(F.col("parameter") == "fleet_size", recomputed)
+        .otherwise(F.col("u"))
+        .alias("u"),
+    )
 
 
 def sensitivity_grid(
