@@ -222,10 +222,10 @@ def user_type_monthly_mix(trips: DataFrame) -> DataFrame:
 def adoption_by_charging(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """E-bike share and charging coverage by area type and whether the ward has any charging."""
     per = _station_electric(trips, stations)
-    ward_flag = F.max(F.coalesce(F.col("has_charging"), F.lit(False))).over(
-        Window.partitionBy("ward")
+    wards = per.groupBy("ward").agg(
+        F.max(F.coalesce(F.col("has_charging"), F.lit(False))).alias("ward_has_charging")
     )
-    per = per.withColumn("ward_has_charging", ward_flag)
+    per = per.join(wards, per.ward.eqNullSafe(wards.ward)).drop(wards.ward)
     agg = per.groupBy("area_type", "ward_has_charging").agg(
         F.count(F.lit(1)).alias("stations"),
         F.count_if(F.col("has_charging") == F.lit(True)).alias("charging_stations"),
@@ -240,7 +240,8 @@ def adoption_by_charging(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def station_rank_in_ward(trips: DataFrame, stations: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest departure stations of each ward and their share of the ward's trips."""
     per = _station_electric(trips, stations)
-    per = per.withColumn("ward_trips", F.sum("trips").over(Window.partitionBy("ward")))
+    totals = per.groupBy("ward").agg(F.sum("trips").alias("ward_trips"))
+    per = per.join(totals, per.ward.eqNullSafe(totals.ward)).drop(totals.ward)
     best = top_k_per_group(
         per,
         ["ward"],
