@@ -16,6 +16,7 @@ from spokeshare.functions.calendar import hours_between, month_start
 from spokeshare.functions.rounding import pct
 from spokeshare.functions.text import normalize_bike_type, normalize_user_type
 from spokeshare.operators.dedupe import latest_per_key
+from spokeshare.operators.joins import salted_left_lookup
 from spokeshare.sources.tables import TRIPS_SCHEMA
 
 TRIP_COLUMNS = [f.name for f in TRIPS_SCHEMA.fields]
@@ -40,14 +41,20 @@ def with_reject_reason(trips: DataFrame, stations: DataFrame, bike_types: DataFr
     """Every trip row with ``reject_reason`` (first failing rule, else NULL); values unchanged.
 
     The bike type is checked after trimming and lower-casing. Station ids are checked against
-    the register's distinct ids; the join key is the raw id, so a NULL id never matches.
+    the register's distinct ids; a NULL id never matches. This is the one join on raw trips, and
+    one departure station may hold a large share of them, so the station lookup is salted.
     """
     known_types = bike_types.select(F.col("bike_type").alias("__known_type")).distinct()
     known_stations = stations.select(F.col("station_id").alias("__known_station")).distinct()
-    j = (
-        trips.withColumn("__type_key", normalize_bike_type("bike_type"))
-        .join(known_types, F.col("__type_key") == F.col("__known_type"), "left")
-        .join(known_stations, F.col("start_station_id") == F.col("__known_station"), "left")
+    typed = trips.withColumn("__type_key", normalize_bike_type("bike_type")).join(
+        known_types, F.col("__type_key") == F.col("__known_type"), "left"
+    )
+    j = salted_left_lookup(
+        typed,
+        known_stations,
+        F.col("start_station_id"),
+        "__known_station",
+        salt_from=["trip_id", "received_at"],
     )
     reason = (
         F.when(F.col("trip_start_time").isNull(), F.lit(REJECT_REASONS[0]))

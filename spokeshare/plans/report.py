@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeshare.functions.text import label_prefix
 from spokeshare.plans import adoption, durations, economics, scenarios, utilization
+from spokeshare.sources.csv import write_csv
 from spokeshare.sources.tables import Tables
 
 CHART_COLUMNS = ("chart", "series", "position", "category", "value", "label")
@@ -164,9 +165,7 @@ def script_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     outputs = _script_outputs(t)
 
     def write(df: DataFrame, name: str) -> None:
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(
-            os.path.join(out_dir, name)
-        )
+        write_csv(df, os.path.join(out_dir, name), files=1)
 
     return _write_all(spark, outputs, write)
 

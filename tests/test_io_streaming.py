@@ -124,3 +124,48 @@ def test_stream_alerts_match_batch(spark, scratch):
     assert got == want and len(want) > 0
     changes = spark.read.parquet(os.path.join(out, "changes"))
     assert changes.where(F.col("change") == "raised").count() >= len(want)
+
+
+def test_script_report_job_writes_readable_csv(spark, sf001, scratch):
+    from spokeshare import jobs
+    from spokeshare.plans import report
+    from spokeshare.sources.csv import CSV_OPTIONS
+
+    out = os.path.join(scratch, "report")
+    counts = {r.output_name: r.rows for r in report.script_report_job(spark, sf001, out).collect()}
+    assert set(counts) == {"utilization_by_bike_type", "unit_economics", "adoption_by_user_type",
+                           "ebike_share_by_ward", "scenario_comparison", "trip_characteristics"}
+    back = spark.read.options(**CSV_OPTIONS).csv(os.path.join(out, "scenario_comparison"))
+    want = jobs.scenario_comparison(spark, sf001)
+    assert back.count() == counts["scenario_comparison"] == want.count()
+    notes = {r.scenario_id: r.notes for r in back.collect()}
+    assert sorted(notes.items(), key=repr) == sorted(
+        ((str(r.scenario_id), r.notes) for r in want.collect()), key=repr)
+    again = {r.output_name: r.rows for r in report.script_report_job(spark, sf001, out).collect()}
+    assert again == counts
+
+
+def test_missing_input_fails_before_writing(spark, scratch):
+    from spokeshare.plans import report
+
+    out = os.path.join(scratch, "report")
+    with pytest.raises(Exception):
+        report.script_report_job(spark, os.path.join(scratch, "no-such-folder"), out)
+    assert not os.path.exists(out)
+
+
+def test_stream_daily_departures_retracts_corrections(spark, scratch):
+    rows = _feed_rows() + [
+        # Made-up correction that moves trip 2 to another station and type.
+        (T(2025, 6, 2, 8), 7.5, 5, "classic", "Casual", 2, T(2025, 6, 6, 9)),
+    ]
+    trips = fx.trips(spark, rows)
+    days = sorted(r.d for r in trips.select(F.to_date("received_at").alias("d")).distinct().collect())
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    _write_feed(spark, trips, src, days[:3])
+    feed.stream_daily_departures(spark, src, out, ckpt)
+    _write_feed(spark, trips, src, days[3:], first=3)
+    feed.stream_daily_departures(spark, src, out, ckpt)
+    got = sorted((tuple(r) for r in feed.current_departures(spark, out).collect()), key=repr)
+    want = sorted((tuple(r) for r in feed.daily_departures(quality.dedupe_trips(trips)).collect()), key=repr)
+    assert got == want
