@@ -98,8 +98,7 @@ def exact_percentiles(
         (F.col("before") <= F.col("r")) & (F.col("r") < F.col("before") + F.col("bw"))
     ).select(_GK, "pi", "side", "r", "bucket", "before")
 
-    wanted = located.select(_GK, "bucket").distinct()
-    inside = fb.join(wanted, [_GK, "bucket"]).select(
+    inside = fb.join(located.select(_GK, "bucket"), [_GK, "bucket"], "left_semi").select(
         _GK,
         "bucket",
         "v",

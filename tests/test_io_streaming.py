@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
