@@ -64,6 +64,10 @@ def monthly_trip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.monthly_trip_trend(t.trips(), t.bike_types())
 
 
+def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.weekday_demand_profile(_t(spark, data_dir).trips())
+
+
 def fleet_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fleet_split(_t(spark, data_dir).bike_types())
 
@@ -209,6 +213,10 @@ def duration_by_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.duration_by_user_type(_t(spark, data_dir).trips())
 
 
+def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations.duration_bands(_t(spark, data_dir).trips())
+
+
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.approx_duration_percentiles(_t(spark, data_dir).trips())
 

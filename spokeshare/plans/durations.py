@@ -7,10 +7,10 @@ uses Spark's Greenwald-Khanna ``percentile_approx`` in a single partial-aggregat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeshare.functions.rounding import round_half_even, round_half_up
+from spokeshare.functions.rounding import pct, round_half_even, round_half_up
 from spokeshare.operators.percentiles import exact_percentiles
 
 
@@ -81,3 +81,30 @@ def approx_duration_percentiles(trips: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("q")[1].alias("p90_duration"),
         F.col("q")[2].alias("p95_duration"),
     )
+
+
+# Upper bounds (minutes, exclusive) of the duration bands; the last band is open-ended.
+DURATION_BANDS = (10, 20, 30, 60)
+
+
+def duration_bands(trips: DataFrame, bounds=DURATION_BANDS) -> DataFrame:
+    """Trips per bike type and duration band, and the band's share of the type's timed trips.
+
+    Bands are labelled by their lower and upper bound in minutes (``0-10``, ..., ``60+``);
+    negative durations form a ``negative`` band and missing ones are not counted. Shows whether
+    e-bikes carry a different mix of short and long trips than classic bikes.
+    """
+    d = F.col("trip_duration_min")
+    band = F.when(d < 0, F.lit("negative"))
+    lower = 0
+    for upper in bounds:
+        band = band.when(d < upper, F.lit(f"{lower}-{upper}"))
+        lower = upper
+    band = band.otherwise(F.lit(f"{lower}+"))
+    counts = (
+        trips.where(d.isNotNull())
+        .groupBy("bike_type", band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    type_trips = F.sum("trips").over(Window.partitionBy("bike_type"))
+    return counts.select("bike_type", "band", "trips", pct("trips", type_trips).alias("share_pct"))

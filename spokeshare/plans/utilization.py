@@ -216,3 +216,23 @@ def monthly_trip_trend(trips: DataFrame, bike_types: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def weekday_demand_profile(trips: DataFrame) -> DataFrame:
+    """Departures per day of week (1 = Monday) and bike type, share of the type, mean per date.
+
+    ``avg_per_date`` divides by the dates of that weekday on which the type had any trip, so
+    weekdays are comparable however many of them the period holds.
+    """
+    daily = daily_trips_by_type(trips)
+    per = daily.groupBy(
+        ((F.dayofweek("trip_date") + 5) % 7 + 1).alias("weekday"), "bike_type"
+    ).agg(F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("dates"))
+    type_trips = F.sum("trips").over(Window.partitionBy("bike_type"))
+    return per.select(
+        F.col("weekday").cast("int").alias("weekday"),
+        "bike_type",
+        F.col("trips").cast("long").alias("trips"),
+        pct("trips", type_trips).alias("share_pct"),
+        safe_div(F.col("trips").cast("double"), F.col("dates")).alias("avg_per_date"),
+    )
