@@ -59,3 +59,27 @@ def test_latest_version_ignores_order_and_repeats(spark, versions, repeat):
     b = sorted(quality.dedupe_trips(fx.trips(spark, shuffled).repartition(3)).collect())
     assert a == b
     assert sorted(r.trip_id for r in a) == sorted({r[5] for r in rows})
+
+
+def test_session_time_zone_and_partitioning_change_nothing(spark, sf001):
+    from spokeshare.plans import economics, utilization
+    from spokeshare.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+
+    def results(trips):
+        return [
+            sorted(map(tuple, utilization.study_period(trips).collect()), key=repr),
+            sorted(map(tuple, utilization.utilization_elapsed(trips, t.bike_types()).collect()), key=repr),
+            sorted(map(tuple, economics.monthly_revenue_share(trips, t.bike_types()).collect()), key=repr),
+            sorted(map(tuple, utilization.hourly_demand_profile(trips).collect()), key=repr),
+        ]
+
+    before = results(t.trips())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        shifted = results(t.trips().repartition(5, "trip_id"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == before
