@@ -18,6 +18,7 @@ from spokeshare.plans import (
     report,
     scenarios,
     utilization,
+    weather,
 )
 from spokeshare.session import scratch_path
 from spokeshare.sources.tables import Tables
@@ -123,6 +124,11 @@ def seasonal_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.seasonal_demand_forecast(t.trips(), t.bike_types())
 
 
+def weather_adjusted_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return weather.weather_adjusted_utilization(t.trips(), t.bike_types())
+
+
 # Adoption and stations
 def type_mix_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.type_mix_by_user(_t(spark, data_dir).trips())
