@@ -10,8 +10,13 @@ order statistics in bounded steps:
 2. Approximate quantiles of each group's distinct values (Greenwald-Khanna, bounded memory) cut
    its value line into ``buckets`` ranges holding about the same number of distinct values.
    Exact per-bucket weights and their running totals locate the bucket holding each wanted rank.
-3. Only the values of those few buckets are ranked exactly, inside ``(group, bucket)`` windows
-   of about ``n / buckets`` values each.
+3. A group with more than ``buckets * max_window`` distinct values also cuts each bucket into
+   equal-width sub-ranges, as many as keep a sub-range near ``max_window`` distinct values. The
+   count is a column computed per group at run time, so small inputs keep one range per bucket
+   and add no stage; ``(bucket, sub-range)`` stays in value order, so ranks stay exact however
+   the values spread inside a bucket (an uneven bucket only ranks more values at once).
+4. Only the values of the few ranges holding a wanted rank are ranked exactly, inside
+   ``(group, range)`` windows, so no task sorts a large share of a hot group.
 
 The percentile at ``p`` interpolates linearly at 0-based position ``p * (n - 1)`` of the sorted
 non-null values, as SQL ``percentile_cont`` does. Groups are compared null-safely through a
@@ -37,6 +42,7 @@ def exact_percentiles(
     rows_col: str | None = None,
     mean_col: str | None = None,
     buckets: int = 256,
+    max_window: int = 1_000_000,
 ) -> DataFrame:
     """One row per group (with at least one row) holding one column per probability.
 
@@ -54,6 +60,9 @@ def exact_percentiles(
         F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("w"))), F.lit(0)).alias("__n"),
         F.sum(F.col("v") * F.col("w")).alias("__sum"),
         F.percentile_approx("v", fractions, 10 * buckets).alias("__edges"),
+        F.min("v").alias("__lo"),
+        F.max("v").alias("__hi"),
+        F.greatest(F.ceil(F.count("v") / F.lit(buckets * max_window)), F.lit(1)).alias("__subs"),
     )
     extras = []
     if rows_col:
@@ -62,8 +71,29 @@ def exact_percentiles(
         extras.append(F.try_divide(F.col("__sum"), F.col("__n")).alias(mean_col))
 
     freq = all_freq.where(F.col("v").isNotNull())
-    fb = freq.join(groups.select(_GK, "__edges"), _GK).select(
-        _GK, "v", "w", F.size(F.filter("__edges", lambda e: e < F.col("v"))).alias("bucket")
+    b0 = F.size(F.filter("__edges", lambda e: e < F.col("v")))
+    lo = F.when(F.col("b0") == 0, F.col("__lo")).otherwise(F.element_at("__edges", F.col("b0")))
+    hi = F.when(F.col("b0") == buckets - 1, F.col("__hi")).otherwise(
+        F.element_at("__edges", F.col("b0") + 1)
+    )
+    sub = F.coalesce(
+        F.least(
+            F.greatest(F.floor((F.col("v") - lo) / (hi - lo) * F.col("__subs")), F.lit(0)),
+            F.col("__subs") - 1,
+        ),
+        F.lit(0),
+    )
+    fb = (
+        freq.join(groups.select(_GK, "__edges", "__lo", "__hi", "__subs"), _GK)
+        .withColumn("b0", b0)
+        .select(
+            _GK,
+            "v",
+            "w",
+            (F.col("b0") * F.col("__subs") + F.when(F.col("__subs") > 1, sub).otherwise(0)).alias(
+                "bucket"
+            ),
+        )
     )
     bucket_w = fb.groupBy(_GK, "bucket").agg(F.sum("w").alias("bw"))
     bucket_w = bucket_w.withColumn(

@@ -87,7 +87,8 @@ def test_percentiles_small(spark):
     assert r.p90_duration == pytest.approx(7.9)
 
 
-def test_exact_percentiles_match_numpy(spark):
+@pytest.mark.parametrize("buckets,max_window", [(16, 1_000_000), (16, 8), (4, 1)])
+def test_exact_percentiles_match_numpy(spark, buckets, max_window):
     rng = random.Random(7)
     rows = []
     for g in ("a", "b", None):
@@ -97,7 +98,8 @@ def test_exact_percentiles_match_numpy(spark):
     rows.append(("empty", None))
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.5, 0.9, 0.95, 1.0]
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, [f"p{i}" for i in range(6)], buckets=16).collect()}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, [f"p{i}" for i in range(6)],
+                                                buckets=buckets, max_window=max_window).collect()}
     for g in ("a", "b", None):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for i, p in enumerate(probs):
