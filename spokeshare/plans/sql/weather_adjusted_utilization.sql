@@ -1,0 +1,51 @@
+-- Utilization per bike type with each date's trips divided by that date's condition factor:
+-- the date's total trips over the mean total of dates in the same month and weekday/weekend
+-- class. Dates with a factor below 0.8 count as depressed.
+WITH daily AS (
+    SELECT bike_type, CAST(trip_start_time AS DATE) AS trip_date, COUNT(*) AS trips
+    FROM trips GROUP BY ALL
+),
+totals AS (
+    SELECT trip_date, SUM(trips) AS day_trips,
+           date_trunc('month', trip_date) AS month,
+           isodow(trip_date) IN (6, 7) AS weekend
+    FROM daily WHERE trip_date IS NOT NULL GROUP BY trip_date
+),
+factor AS (
+    SELECT t.trip_date, t.day_trips,
+           CAST(t.day_trips AS DOUBLE) / NULLIF(e.expected_trips, 0) AS factor
+    FROM totals t
+    JOIN (SELECT month, weekend, AVG(day_trips) AS expected_trips
+          FROM totals GROUP BY month, weekend) e USING (month, weekend)
+),
+day_class AS (
+    SELECT SUM(CASE WHEN COALESCE(factor < 0.8, FALSE) THEN day_trips ELSE 0 END) AS all_depressed_trips,
+           SUM(CASE WHEN NOT COALESCE(factor < 0.8, FALSE) THEN day_trips ELSE 0 END) AS all_normal_trips,
+           COUNT(*) FILTER (WHERE COALESCE(factor < 0.8, FALSE)) AS depressed_days
+    FROM factor
+),
+per_type AS (
+    SELECT d.bike_type,
+           SUM(d.trips) AS total_trips,
+           COUNT(d.trip_date) AS active_days,
+           SUM(d.trips / COALESCE(f.factor, 1.0)) AS adjusted_trips,
+           SUM(CASE WHEN COALESCE(f.factor < 0.8, FALSE) THEN d.trips ELSE 0 END) AS depressed_trips,
+           SUM(CASE WHEN d.trip_date IS NOT NULL AND NOT COALESCE(f.factor < 0.8, FALSE)
+                    THEN d.trips ELSE 0 END) AS normal_trips
+    FROM daily d LEFT JOIN factor f ON d.trip_date = f.trip_date
+    GROUP BY d.bike_type
+)
+SELECT p.bike_type,
+       b.fleet_size,
+       p.total_trips,
+       p.active_days,
+       CAST(((2 * p.total_trips * 100 + b.fleet_size * p.active_days)
+             // NULLIF(2 * b.fleet_size * p.active_days, 0)) AS DOUBLE) / 100 AS trips_per_bike_per_day,
+       ROUND(p.adjusted_trips / NULLIF(b.fleet_size * p.active_days, 0), 2) AS adjusted_trips_per_bike_per_day,
+       ROUND(p.adjusted_trips, 1) AS adjusted_trips,
+       c.depressed_days,
+       ROUND(100.0 * p.depressed_trips / NULLIF(c.all_depressed_trips, 0), 2) AS share_on_depressed_days_pct,
+       ROUND(100.0 * p.normal_trips / NULLIF(c.all_normal_trips, 0), 2) AS share_on_normal_days_pct
+FROM per_type p
+JOIN bike_types b ON p.bike_type = b.bike_type
+CROSS JOIN day_class c
