@@ -134,6 +134,11 @@ def type_mix_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.type_mix_by_user(_t(spark, data_dir).trips())
 
 
+def hourly_ebike_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return adoption.hourly_ebike_share_by_area(t.trips(), t.stations())
+
+
 def adoption_by_ward_area(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return adoption.adoption_by_ward_area(t.trips(), t.stations())

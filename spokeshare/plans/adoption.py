@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeshare.functions.calendar import month_start, trip_date
+from spokeshare.functions.calendar import hour_of_day, month_start, trip_date
 from spokeshare.functions.rounding import pct, ratio_half_up, round_half_even, safe_div
 from spokeshare.functions.text import label_prefix
 from spokeshare.operators.ranking import top_k, top_k_per_group
@@ -77,6 +77,32 @@ def adoption_by_ward_area(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def hourly_ebike_share_by_area(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """E-bike share of departures per area type and hour of day, for placing e-bikes by time.
+
+    Trips are counted per (station, hour) before the join, so the join sees at most
+    stations x 24 rows; repeated register rows of a station count once. ``pct_of_area_ebike`` is
+    the hour's share of the area type's e-bike departures. Trips without a start time or a
+    known station drop out.
+    """
+    counts = station_counts(
+        trips.where(F.col("trip_start_time").isNotNull()), [hour_of_day().alias("hour")]
+    )
+    pairs = paired(counts, distinct_stations(stations).select("station_id", "area_type"))
+    agg = pairs.groupBy("area_type", "hour").agg(
+        F.sum("trips").alias("total_trips"), F.sum("electric").alias("ebike_trips")
+    )
+    area_ebike = F.sum("ebike_trips").over(Window.partitionBy("area_type"))
+    return agg.select(
+        "area_type",
+        F.col("hour").cast("int").alias("hour"),
+        "total_trips",
+        "ebike_trips",
+        ratio_half_up("ebike_trips", "total_trips", places=1, scale=100).alias("ebike_share_pct"),
+        ratio_half_up("ebike_trips", area_ebike, places=1, scale=100).alias("pct_of_area_ebike"),
+    )
+
+
 def adoption_by_user(trips: DataFrame) -> DataFrame:
     """Classic and electric counts and e-bike share per (non-null) rider segment, wide."""
     agg = (

@@ -207,3 +207,18 @@ def test_shares_sum_to_100(spark, sf001):
 def test_fleet_split_sums_to_total(spark):
     rows = {r.bike_type: r for r in quality.fleet_split(fx.bike_types(spark), total=1200, shares={"electric": 0.22}).collect()}
     assert (rows["classic"].fleet_size, rows["electric"].fleet_size) == (936, 264)
+
+
+def test_hourly_share_counts_station_copies_once(spark):
+    trips = fx.trips(spark, [(T(2025, 6, 2, 8, 5), 5.0, 1, "electric", "Casual"),
+                             (T(2025, 6, 3, 8, 50), 5.0, 1, "classic", "Casual"),
+                             (T(2025, 6, 3, 17), 5.0, 2, "electric", "Member"),
+                             (T(2025, 6, 3, 17), 5.0, 3, "electric", "Member"),
+                             (None, 5.0, 1, "electric", "Casual"),
+                             (T(2025, 6, 3, 9), 5.0, 99, "electric", "Casual")])
+    st = fx.stations(spark, [(1, "a", "W", "urban", True), (1, "a", "W", "urban", True),
+                             (2, "b", "W", "urban", False), (3, "c", "V", None, False)])
+    got = {(r.area_type, r.hour): (r.total_trips, r.ebike_trips, r.ebike_share_pct, r.pct_of_area_ebike)
+           for r in adoption.hourly_ebike_share_by_area(trips, st).collect()}
+    assert got == {("urban", 8): (2, 1, 50.0, 50.0), ("urban", 17): (1, 1, 100.0, 50.0),
+                   (None, 17): (1, 1, 100.0, 100.0)}

@@ -34,3 +34,9 @@ def test_station_join_sees_aggregated_trips(spark, sf001):
     plan = jobs.adoption_by_ward_area(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate [start_station_id" in plan[join_at:]
+
+
+def test_hourly_station_join_sees_aggregated_trips(spark, sf001):
+    plan = jobs.hourly_ebike_share_by_area(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.find("Join Inner")
+    assert join_at >= 0 and "Aggregate [start_station_id" in plan[join_at:]
