@@ -9,6 +9,7 @@ ANALYSES = [
     "utilization_active_days", "monthly_revenue_share", "type_mix_by_user", "adoption_by_ward_area",
     "duration_distribution", "charging_productivity", "scenario_ranking", "scenario_comparison",
     "station_departures", "clean_trips", "sensitivity_grid", "trip_characteristics",
+    "weather_adjusted_utilization", "hourly_ebike_share_by_area",
 ]
 
 
