@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshare.llm import bpe
+from spokeshare.llm import bpe, mixing
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -35,3 +35,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
         sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all documents to source weights 5, 2, 1 takes from each document."""
+    return mixing.mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
