@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshare.llm import bpe, mixing
+from spokeshare.llm import bpe, mixing, secrets
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -40,3 +40,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all documents to source weights 5, 2, 1 takes from each document."""
     return mixing.mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the pattern spans, and all spans."""
+    found = secrets.summary(documents(spark, data_dir))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s["kind"] != "random")
+    counts = map(count, secrets.BASE)
+    return found.select("doc_id", *counts, sha256(listed(base)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
