@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_chunks(texts: pa.Array, size: int) -> Iterator[list[str | None]]:
+    """The texts in order, as lists of about `size` bytes; a longer text is a list of its own."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    edges = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(texts)]
+    for first, last in zip(edges, edges[1:], strict=False):
+        yield texts.slice(first, last - first).to_pylist()
+
+
 def map_batches(df: DataFrame, per_batch: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply a function to each Arrow batch of rows."""
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshare.llm import bpe, mixing, secrets
+from spokeshare.llm import bpe, minhash, mixing, secrets
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -55,3 +55,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"] != "random")
     counts = map(count, secrets.BASE)
     return found.select("doc_id", *counts, sha256(listed(base)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their shingles, and the one kept of each."""
+    return minhash.near_duplicates(documents(spark, data_dir), percent=85)
