@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshare.llm import bpe, minhash, mixing, secrets
+from spokeshare.llm import bpe, language, minhash, mixing, quality, secrets
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -60,3 +60,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85 % of their shingles, and the one kept of each."""
     return minhash.near_duplicates(documents(spark, data_dir), percent=85)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.scored(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those whose language is known."""
+    return language.identified(documents(spark, data_dir))

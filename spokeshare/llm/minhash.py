@@ -24,67 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeshare.llm.common import LOWER_ASCII, in_chunks, map_batches, staged
+from spokeshare.llm.common import in_chunks, map_batches, staged
 from spokeshare.llm.components import components
+from spokeshare.llm.words import TEXT_AT_ONCE, WordHasher, mixed, odd_numbers
 
 SHINGLE_WORDS = 5
 #: Chance that a link of just the wanted similarity shares no band.
 MISSED = 1e-5
 BLOCK = 256
-#: Bytes of text that are hashed at a time.
-TEXT_AT_ONCE = 1 << 20
-
-_rng = np.random.Generator(np.random.PCG64(20_240_501))
-_odd = lambda n, kind: _rng.integers(0, np.iinfo(kind).max, n, dtype=kind, endpoint=True) | kind(1)
-BYTE_VALUES = _odd(256, np.uint64)
-BYTE_VALUES[[9, 10, 11, 12, 13, 32]] = 0
-BASE = _odd(1, np.uint64)[0]
-WORD_FACTORS = _odd(SHINGLE_WORDS, np.uint64)
-MULTIPLIERS, SHIFTS, BAND_FACTORS = _odd(4096, np.uint32), _odd(4096, np.uint32), _odd(256, np.uint64)
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64."""
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit hashes."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-class WordHasher:
-    """Hashes of the words of many texts at once.
-
-    The hash of a word is the polynomial of its bytes' values, read off a running sum over the
-    whole text and moved to the origin by the inverse power.
-    """
-
-    def __init__(self) -> None:
-        self.grow(TEXT_AT_ONCE * 2)
-
-    def grow(self, n: int) -> None:
-        self.up, self.down = powers(int(BASE), n), powers(pow(int(BASE), -1, 1 << 64), n)
-
-    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and the number of words of each text."""
-        raw = [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
-        codes = np.frombuffer(b" ".join([b"", *raw, b""]).translate(LOWER_ASCII), np.uint8)
-        if len(codes) > len(self.up):
-            self.grow(len(codes))
-        values = BYTE_VALUES[codes]
-        inside = values != 0
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        starts, ends = edges[::2], edges[1::2]
-        values *= self.up[: len(codes)]
-        sums = np.cumsum(values, dtype=np.uint64)
-        hashes = mixed((sums[ends - 1] - sums[starts - 1]) * self.down[starts])
-        text_ends = np.cumsum([len(r) + 1 for r in raw])
-        return hashes, np.diff(np.searchsorted(starts, text_ends, side="right"), prepend=0)
+WORD_FACTORS = odd_numbers(SHINGLE_WORDS, np.uint64, 1)
+MULTIPLIERS, SHIFTS, BAND_FACTORS = odd_numbers(4096, np.uint32, 2), odd_numbers(4096, np.uint32, 3), odd_numbers(256, np.uint64, 4)
 
 
 def shingle_sets(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
