@@ -47,12 +47,20 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_chunks(texts: pa.Array, size: int) -> Iterator[list[str | None]]:
-    """The texts in order, as lists of about `size` bytes; a longer text is a list of its own."""
-    reached = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
-    edges = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(texts)]
+def parts_of(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in parts with about `size` bytes of text in a column; a longer text has its own."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    reached = np.cumsum(lengths.astype(np.int64)) // size
+    edges = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), batch.num_rows]
     for first, last in zip(edges, edges[1:], strict=False):
-        yield texts.slice(first, last - first).to_pylist()
+        if last > first:
+            yield batch.slice(first, last - first)
+
+
+def in_chunks(batch: pa.RecordBatch, column: int, size: int) -> Iterator[list[str | None]]:
+    """The texts of those parts."""
+    for part in parts_of(batch, column, size):
+        yield part.column(column).to_pylist()
 
 
 def map_batches(df: DataFrame, per_batch: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

@@ -88,7 +88,7 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def sets_in(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for texts in in_chunks(batch.column(1), TEXT_AT_ONCE):
+    for texts in in_chunks(batch, 1, TEXT_AT_ONCE):
         yield shingle_sets(*hasher(texts))
 
 

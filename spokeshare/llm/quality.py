@@ -63,7 +63,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         hasher[:] = hasher or [WordHasher(lower=False)]
-        rows = np.concatenate([text_statistics(t, hasher[0]) for t in in_chunks(batch.column(1), TEXT_AT_ONCE)])
+        rows = np.concatenate([text_statistics(t, hasher[0]) for t in in_chunks(batch, 1, TEXT_AT_ONCE)])
         values = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(STATISTICS), pa.int32()), pa.array(rows.ravel()))
         return pa.RecordBatch.from_arrays([batch.column(0), values], ["doc_id", "statistics"])
 
