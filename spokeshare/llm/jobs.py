@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshare.llm import bpe, language, minhash, mixing, quality, secrets
+from spokeshare.llm import bpe, language, lm, minhash, mixing, neighbours, quality, secrets, token_counts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from those whose language is known."""
     return language.identified(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the corpus."""
+    return lm.scored(documents(spark, data_dir))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and tokens of every document under the ranked piece vocabulary."""
+    return token_counts.counted(documents(spark, data_dir), token_counts.ranked_pieces(tokenizer_file(PIECE_VOCABULARY)))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
