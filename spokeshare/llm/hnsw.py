@@ -1,0 +1,139 @@
+"""A hierarchical navigable small-world graph in numpy, searched and built many vectors at a time."""
+
+from __future__ import annotations
+
+import numpy as np
+
+LINKS = 16
+BUILD_BEAM = 32
+#: One vector in so many is in each next level too.
+LEVEL_SHARE = 16
+TOGETHER = 256
+#: Vectors of a beam that are followed at a time.
+FOLLOWED = 4
+
+
+class Graph:
+    """Unit vectors, and for each level the links of each vector (-1 where there is none)."""
+
+    def __init__(self, vectors: np.ndarray, links: np.ndarray | None = None):
+        self.vectors = vectors
+        n = len(vectors)
+        # The levels follow from the place alone; the first vector is in all of them and starts every search.
+        luck = np.random.Generator(np.random.PCG64(5)).random(n)
+        self.levels = np.floor(-np.log(np.maximum(luck, 1e-12)) / np.log(LEVEL_SHARE)).astype(int)
+        self.top = int(np.log(n + 1) / np.log(LEVEL_SHARE))
+        self.levels = np.minimum(self.levels, self.top)
+        self.levels[0] = self.top
+        if links is not None:
+            self.links = links.reshape(self.top + 1, n, LINKS)
+            return
+        self.links = np.full((self.top + 1, n, LINKS), -1, np.int32)
+        done = 1
+        while done < n:
+            new = np.arange(done, min(n, done + min(TOGETHER, done)))
+            self.insert(new)
+            done = new[-1] + 1
+
+    def search(self, queries: np.ndarray, beam: int, level: int = 0, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The `beam` most similar vectors found for each query on a level: rows (-1 if fewer) and similarities.
+
+        The similarities are in single precision. Each level starts from the nearest of the level above;
+        a query that is a vector of the graph, at the place `own` (else -1), starts the last from itself.
+        """
+        near = np.zeros((len(queries), 1), np.int64)
+        for upper in range(self.top, level, -1):
+            near = self.search_level(queries, near, 1, upper)[0]
+        if own is not None:
+            near = np.where(own >= 0, own, near[:, 0])[:, None]
+        return self.search_level(queries, near, beam, level)
+
+    def search_level(self, queries: np.ndarray, entries: np.ndarray, beam: int, level: int) -> tuple[np.ndarray, np.ndarray]:
+        n = len(queries)
+        every = np.arange(n)
+        ids = np.full((n, beam), -1)
+        near = np.full((n, beam), -np.inf, np.float32)
+        ids[:, :1] = entries[:, :1]
+        near[:, 0] = np.einsum("qd,qd->q", self.vectors[entries[:, 0]], queries)
+        followed = ids < 0
+        met = np.zeros((n, len(self.vectors)), bool)
+        met[every, entries[:, 0]] = True
+        at = every
+        width = min(FOLLOWED, beam)
+        while len(at):
+            waiting = np.where(followed[at], -np.inf, near[at])
+            chosen = np.argpartition(-waiting, width - 1, axis=1)[:, :width]
+            open_ = np.take_along_axis(waiting, chosen, axis=1) > -np.inf
+            going = open_.any(axis=1)
+            at, chosen, open_ = at[going], chosen[going], open_[going]
+            if not len(at):
+                break
+            followed[at[:, None], chosen] = True
+            ahead = self.links[level][np.where(open_, ids[at[:, None], chosen], 0)]
+            ahead = np.where(open_[:, :, None], ahead, -1).reshape(len(at), -1)
+            ahead.sort(axis=1)
+            ahead[:, 1:][ahead[:, 1:] == ahead[:, :-1]] = -1
+            ahead[met[at[:, None], ahead] & (ahead >= 0)] = -1
+            rows, columns = np.nonzero(ahead >= 0)
+            found = ahead[rows, columns]
+            met[at[rows], found] = True
+            similar = np.full(ahead.shape, -np.inf, np.float32)
+            similar[rows, columns] = np.einsum("id,id->i", self.vectors[found], queries[at[rows]])
+            all_near = np.hstack([near[at], similar])
+            keep = np.argpartition(-all_near, beam - 1, axis=1)[:, :beam]
+            near[at] = np.take_along_axis(all_near, keep, axis=1)
+            ids[at] = np.take_along_axis(np.hstack([ids[at], ahead]), keep, axis=1)
+            followed[at] = np.take_along_axis(np.hstack([followed[at], ahead < 0]), keep, axis=1)
+        return ids, near
+
+    def chosen(self, near: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """LINKS of the candidates of each row: the nearest first, and none that is nearer to one already
+        chosen than to the row itself, so that links lead out of dense groups; then the nearest others."""
+        order = np.argsort(-near, axis=1, kind="stable")
+        near, ids = np.take_along_axis(near, order, axis=1), np.take_along_axis(ids, order, axis=1)
+        real = np.isfinite(near)
+        own = self.vectors[np.maximum(ids, 0)]
+        between = own @ own.transpose(0, 2, 1)
+        picked = np.zeros(ids.shape, bool)
+        for k in range(ids.shape[1]):
+            closest = np.where(picked, between[:, k], -np.inf).max(axis=1)
+            picked[:, k] = real[:, k] & (closest < near[:, k])
+        rank = np.where(picked, 0, np.where(real, 1, 2)) * ids.shape[1] + np.arange(ids.shape[1])
+        best = np.argsort(rank, axis=1)[:, :LINKS]
+        out = np.full((len(ids), LINKS), -1, np.int32)
+        out[:, : best.shape[1]] = np.where(np.take_along_axis(real, best, axis=1), np.take_along_axis(ids, best, axis=1), -1)
+        return out
+
+    def insert(self, new: np.ndarray) -> None:
+        """Link new vectors, which follow those linked so far, with these and with one another."""
+        among = self.vectors[new] @ self.vectors[new].T
+        np.fill_diagonal(among, -np.inf)
+        for level in range(self.top, -1, -1):
+            here = self.levels[new] >= level
+            rows = new[here]
+            if not len(rows):
+                continue
+            ids, near = self.search(self.vectors[rows], BUILD_BEAM, level)
+            own = among[np.ix_(here, here)]
+            closest = np.argsort(-own, axis=1)[:, :BUILD_BEAM]
+            ids = np.hstack([ids, rows[closest]])
+            near = np.hstack([near, np.take_along_axis(own, closest, axis=1)])
+            links = self.chosen(near, ids)
+            self.links[level][rows] = links
+            self.link_back(level, rows, links)
+
+    def link_back(self, level: int, rows: np.ndarray, links: np.ndarray) -> None:
+        source, target = np.repeat(rows, LINKS), links.ravel()
+        source, target = source[target >= 0], target[target >= 0]
+        order = np.argsort(target, kind="stable")
+        source, target = source[order], target[order]
+        to, starts, counts = np.unique(target, return_index=True, return_counts=True)
+        place = np.arange(len(target)) - np.repeat(starts, counts)
+        use = place < 2 * LINKS
+        ids = np.full((len(to), 3 * LINKS), -1)
+        ids[:, :LINKS] = self.links[level][to]
+        ids[np.repeat(np.arange(len(to)), counts)[use], LINKS + place[use]] = source[use]
+        known = (ids[:, LINKS:, None] == ids[:, None, :LINKS]).any(axis=2)
+        ids[:, LINKS:][known] = -1
+        near = np.einsum("tcd,td->tc", self.vectors[np.maximum(ids, 0)], self.vectors[to])
+        self.links[level][to] = self.chosen(np.where(ids >= 0, near, -np.inf), ids)

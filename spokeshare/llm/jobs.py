@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshare.llm import bpe, language, lm, minhash, mixing, neighbours, quality, secrets, token_counts
+from spokeshare.llm import bpe, language, lm, minhash, mixing, near_vectors, neighbours, quality, secrets, token_counts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -87,3 +87,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, by inner product."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return neighbours.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of equally labelled embeddings with a cosine of at least 0.98."""
+    return near_vectors.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), similarity=0.98)

@@ -22,16 +22,19 @@ def usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (length["length"] if length else 0))
 
 
-def packed(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row for each block: the keys, ids and vectors (32-bit, row after row), in order of id."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
+def packed(rows: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
+    """One row for each block: the keys, ids, vectors (32-bit, row after row) and perhaps weights, in order of id."""
+    kinds = dict(rows.dtypes)
+    schema = ", ".join([*(f"{k} {kinds[k]}" for k in keys), BLOCK, *(["weights binary"] if weight else [])])
 
-    def pack(block: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("vec_id")
         vectors = np.stack(block["embedding"].to_numpy()).astype(np.float32)
-        return pd.DataFrame([[*block.loc[block.index[0], list(keys)], block["vec_id"].to_numpy(np.int64).tobytes(), vectors.tobytes()]], columns=[*keys, "ids", "vectors"])
+        columns = [*key, block["vec_id"].to_numpy(np.int64).tobytes(), vectors.tobytes()]
+        columns += [block[weight].to_numpy(np.int64).tobytes()] if weight else []
+        return pd.DataFrame({i: [c] for i, c in enumerate(columns)})
 
-    return rows.groupBy(*keys).applyInPandas(pack, f"{schema}, {BLOCK}")
+    return rows.groupBy(*keys).applyInPandas(pack, schema)
 
 
 def unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
