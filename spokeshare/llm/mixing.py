@@ -128,11 +128,13 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Whole takes keep the text; a part holds the document's first words, with n_chars to match.
     Documents of which the mix takes nothing are left out. Needs distinct doc_ids.
     """
-    taken = mix(documents, **options).where("taken > 0").select(F.col("doc_id").alias("taken_id"), "size", "taken")
-    whole = (F.col("taken") / F.col("size")).cast("int")
-    part = (F.col("taken") % F.col("size")).cast("int")
-    texts = F.concat(F.array_repeat(F.col("text"), whole), F.when(part > 0, F.array(first_words(F.col("text"), part))).otherwise(F.array().cast("array<string>")))
-    copies = documents.join(taken, documents["doc_id"] == taken["taken_id"])
-    out = copies.withColumn("mixed_text", F.explode(texts))
-    changed = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
-    return out.select([changed[c].alias(c) if c in changed else documents[c] for c in documents.columns])
+    taken = mix(documents, **options).where("taken > 0").select("doc_id", "size", "taken")
+    # Column references, not names: the documents may have columns of any name.
+    text = documents["text"]
+    whole, part = (taken["taken"] / taken["size"]).cast("int"), (taken["taken"] % taken["size"]).cast("int")
+    none = F.array().cast("array<string>")
+    texts = F.concat(F.array_repeat(text, whole), F.when(part > 0, F.array(first_words(text, part))).otherwise(none))
+    both = documents.join(taken, documents["doc_id"] == taken["doc_id"])
+    out = both.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"), F.explode(texts).alias("mixed"))
+    changed = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}
+    return out.select([changed.get(c, F.col("document")[c]).alias(c) for c in documents.columns])

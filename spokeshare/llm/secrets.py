@@ -146,7 +146,6 @@ def redacted(documents: DataFrame) -> DataFrame:
 
     Spans that overlap are replaced together. Needs distinct doc_ids; other columns stay.
     """
-    found = summary(documents).where(F.size("found") > 0).select(F.col("doc_id").alias("found_id"), "found")
     # Spans in order of start, joined where one begins before the last has ended.
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
 
@@ -156,14 +155,16 @@ def redacted(documents: DataFrame) -> DataFrame:
         wider = F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end")))
         return F.when(F.size(done) == 0, own).when(s["start"] < last["end"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), wider)).otherwise(F.concat(done, own))
 
-    both = documents.join(found, documents["doc_id"] == found["found_id"], "left").withColumn("spans", F.aggregate("found", empty, joined))
+    found = summary(documents).where(F.size("found") > 0).select("doc_id", F.aggregate("found", empty, joined).alias("spans"))
+    # Column references, not names: the documents may have columns of any name.
+    text, spans = documents["text"], found["spans"]
 
     def before(s: Column, i: Column) -> Column:
-        start = F.when(i == 0, F.lit(0)).otherwise(F.element_at("spans", F.greatest(i, F.lit(1)))["end"])
-        return F.concat(F.substring(F.col("text"), (start + 1).cast("int"), (s["start"] - start).cast("int")), F.lit(MARK))
-
-    tail = F.substring(F.col("text"), (F.element_at("spans", -1)["end"] + 1).cast("int"), F.length("text"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", before), ""), tail))
-    both = both.withColumn("clean_text", text)
-    changed = {"text": F.col("clean_text"), "n_chars": F.when(F.col("spans").isNull(), documents["n_chars"]).otherwise(F.length("clean_text")) if "n_chars" in documents.columns else None}
-    return both.select([changed[c].alias(c) if c in changed else documents[c] for c in documents.columns])
+        start = F.when(i == 0, F.lit(0)).otherwise(F.element_at(spans, F.greatest(i, F.lit(1)))["end"])
+        return F.concat(F.substring(text, (start + 1).cast("int"), (s["start"] - start).cast("int")), F.lit(MARK))
+
+    tail = F.substring(text, (F.element_at(spans, -1)["end"] + 1).cast("int"), F.length(text))
+    clean = F.concat(F.array_join(F.transform(spans, before), ""), tail)
+    changed = {"text": clean, "n_chars": F.length(clean).cast("long")}
+    both = documents.join(found, documents["doc_id"] == found["doc_id"], "left")
+    return both.select([F.when(spans.isNull(), documents[c]).otherwise(changed[c]).alias(c) if c in changed else documents[c] for c in documents.columns])
