@@ -1,20 +1,23 @@
 """Upsert of arrival batches into a trip table keyed by ``trip_id``, safe to stop and restart.
 
-The table is merge-on-read: applying a batch writes only that batch's latest version per trip
-as a new layer and then records the batch in a commit log. Reading the table resolves the
-committed layers to the latest version per trip (a new id is inserted, an existing id is
+The table is merge-on-read: applying batches writes only their latest version per trip as a new
+layer and then records the layer, with its batches, in a commit log. Reading the table resolves
+the committed layers to the latest version per trip (a new id is inserted, an existing id is
 replaced only by a later ``received_at``, older or equal records change nothing). Applying a
-batch costs work proportional to the batch, not to the table; :func:`compact` folds the layers
-into one when reads get slow.
+batch costs work proportional to the batch, not to the table; :func:`compact` folds all layers
+into one, after which reads start from that one.
 
-A stop at any point is safe: a layer written without its commit record is invisible and is
-rewritten when the batch is applied again; a committed batch is skipped on restart.
+A stop at any point is safe: every layer has a folder of its own, and its commit is a single file
+that names all of its batches. A layer without it is invisible and its batches are applied again;
+committed batches are skipped on restart.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,7 @@ from spokeshare.operators.dedupe import latest_per_key
 
 KEY = ["trip_id"]
 VERSION = "received_at"
+COMMIT = "seq long, layer string, batch_ids array<string>, compacted boolean"
 
 
 class BatchStop(RuntimeError):
@@ -38,11 +42,25 @@ def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Batch ids already applied, in commit order (one small row per batch)."""
+    """Batch ids already applied, in commit order (one small row per layer)."""
     log = _commits(spark, table_dir)
     if log is None:
         return []
-    return [r.batch_id for r in log.orderBy("seq", "batch_id").collect()]
+    return [b for r in log.where("not compacted").orderBy("seq").collect() for b in r.batch_ids]
+
+
+def _write_layer(spark: SparkSession, table_dir: str, rows: DataFrame) -> str:
+    layer = uuid.uuid4().hex
+    rows.write.parquet(os.path.join(table_dir, "layers", f"layer={layer}"))
+    return layer
+
+
+def _commit(spark: SparkSession, table_dir: str, layer: str, batch_ids: list[str], compacted: bool = False) -> None:
+    """Record a layer: one row in one file, which either appears or doesn't."""
+    log = _commits(spark, table_dir)
+    last = log.agg(F.max("seq")).first()[0] if log is not None else None
+    record = spark.createDataFrame([((last or 0) + 1, layer, batch_ids, compacted)], COMMIT)
+    record.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "_commits"))
 
 
 def apply_batches(
@@ -60,25 +78,16 @@ def apply_batches(
     commit record) the run stops with :class:`BatchStop`, to exercise recovery.
     """
     done = set(committed_batches(spark, table_dir))
-    seq = len(done)
     pending = [(b, rows) for b, rows in batches if b not in done]
     applied: list[str] = []
     for start in range(0, len(pending), batches_per_commit):
         group = pending[start : start + batches_per_commit]
-        layer_id = group[0][0]
-        rows = group[0][1]
-        for _, more in group[1:]:
-            rows = rows.unionByName(more)
-        layer = latest_per_key(rows, KEY, VERSION)
-        layer.write.mode("overwrite").parquet(os.path.join(table_dir, "layers", f"layer={layer_id}"))
         ids = [b for b, _ in group]
-        if stop_after_layer is not None and stop_after_layer in ids:
+        rows = reduce(DataFrame.unionByName, [rows for _, rows in group])
+        layer = _write_layer(spark, table_dir, latest_per_key(rows, KEY, VERSION))
+        if stop_after_layer in ids:
             raise BatchStop(f"stopped after writing the layer holding batch {stop_after_layer}")
-        records = [(b, seq + i, layer_id) for i, b in enumerate(ids)]
-        spark.createDataFrame(records, "batch_id string, seq long, layer string").write.mode(
-            "append"
-        ).parquet(os.path.join(table_dir, "_commits"))
-        seq += len(ids)
+        _commit(spark, table_dir, layer, ids)
         applied.extend(ids)
     return applied
 
@@ -89,11 +98,14 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     layers = spark.read.parquet(os.path.join(table_dir, "layers"))
     if log is None:
         return latest_per_key(layers.limit(0).drop("layer"), KEY, VERSION)
-    committed = log.select(F.col("layer").cast("string").alias("__layer")).distinct()
-    rows = layers.join(committed, F.col("layer").cast("string") == F.col("__layer"), "left_semi")
+    base = log.where("compacted").agg(F.max("seq")).first()[0] or 0
+    committed = [r.layer for r in log.where(F.col("seq") >= base).select("layer").collect()]
+    # A list of folder names prunes the scan to the committed layers.
+    rows = layers.where(F.col("layer").cast("string").isin(committed))
     return latest_per_key(rows.drop("layer"), KEY, VERSION)
 
 
-def compact(spark: SparkSession, table_dir: str, out_dir: str) -> None:
-    """Write the resolved table once to ``out_dir`` (a fresh folder) for fast reads."""
-    read_table(spark, table_dir).write.mode("overwrite").parquet(out_dir)
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Fold all committed layers into one, from which later reads start. Run it between batches."""
+    layer = _write_layer(spark, table_dir, read_table(spark, table_dir))
+    _commit(spark, table_dir, layer, [], compacted=True)

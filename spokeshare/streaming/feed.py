@@ -13,13 +13,14 @@ a stop (or a crash) resumes from the checkpoint without reprocessing or skipping
   state and rewrites the small revenue table after every micro-batch.
 - :func:`stream_threshold_alerts` keeps ``(month, bike_type, date)`` counts as state, re-evaluates
   the alert rules after every micro-batch and logs alerts raised and cleared.
-- :func:`stream_daily_departures` keeps each trip's latest version as keyed state (per hash
-  bucket of trip ids) and folds corrections into running daily departure counts as
-  retractions and additions.
-
-State sizes: version deduplication holds one entry per record version until the watermark
-(60 days of arrival time) passes it; the monthly aggregates are bounded by months x types
-(x dates), independent of the number of trips.
+- :func:`stream_daily_departures` keeps each trip's latest version as state and publishes the
+  trips that a micro-batch changed; :func:`current_departures` counts the latest of each.
+
+No record is ever too late: corrections and backfilled files count whenever they arrive. So the
+two per-trip states hold an entry for every record version or trip and grow with the feed. They
+are spread over the shuffle partitions; on a large feed keep them on the executors' disks with
+``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider. The monthly
+aggregates are bounded by months x types (x dates), independent of the number of trips.
 """
 
 from __future__ import annotations
@@ -35,12 +36,14 @@ from spokeshare.operators.dedupe import latest_per_key
 from spokeshare.plans.economics import evaluate_rules, monthly_metric_values, revenue_shares
 from spokeshare.sources.tables import TRIPS_SCHEMA
 
-LATE_ALLOWANCE = "60 days"
+#: The file source skips files whose modification time is this far behind the newest it has read.
+#: The default of a week would lose backfills.
+OLDEST_FILE = "36500d"
 
 
 def read_feed(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """The trip feed as a stream of typed rows, oldest files first."""
-    reader = spark.readStream.schema(TRIPS_SCHEMA)
+    reader = spark.readStream.schema(TRIPS_SCHEMA).option("maxFileAge", OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir).select(*TRIPS_SCHEMA.fieldNames())
@@ -58,13 +61,7 @@ def ingest_trip_versions(
     files_per_batch: int | None = 1,
 ) -> None:
     """Append every new distinct record version of the feed to ``versions_dir`` exactly once."""
-    versions = (
-        read_feed(spark, source_dir, files_per_batch)
-        .withColumn("__arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("__arrival", LATE_ALLOWANCE)
-        .dropDuplicatesWithinWatermark(["trip_id", "received_at"])
-        .drop("__arrival")
-    )
+    versions = read_feed(spark, source_dir, files_per_batch).dropDuplicates(["trip_id", "received_at"])
     writer = (
         versions.writeStream.format("parquet")
         .outputMode("append")
@@ -122,7 +119,8 @@ def stream_threshold_alerts(
 ) -> None:
     """Re-evaluate monthly alert rules after every micro-batch of the feed.
 
-    ``result_dir/snapshots/batch_id=N`` holds the breaching ``(month, rule)`` rows after batch N;
+    ``result_dir/snapshots/batch_id=N`` holds the breaching ``(month, rule)`` rows after batch N,
+    and ``result_dir/published/batch_id=N`` one row to say so, since a batch may leave no alert;
     ``result_dir/changes/batch_id=N`` records the alerts raised or cleared by batch ``N``
     (rewritten idempotently if a batch is replayed after a failure).
     """
@@ -153,6 +151,9 @@ def stream_threshold_alerts(
                 raised.unionByName(cleared).write.mode("overwrite").parquet(
                     os.path.join(result_dir, "changes", f"batch_id={batch_id}")
                 )
+                spark_.range(1).write.mode("overwrite").parquet(
+                    os.path.join(result_dir, "published", f"batch_id={batch_id}")
+                )
             finally:
                 alerts.unpersist()
         finally:
@@ -180,125 +181,35 @@ def _snapshot_or_empty(spark: SparkSession, result_dir: str, batch_id: int, like
 
 
 def current_alerts(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The breaching ``(month, rule)`` rows after the most recent micro-batch."""
-    snaps = spark.read.parquet(os.path.join(result_dir, "snapshots"))
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(last, "batch_id").drop("batch_id")
-
-
-DEPARTURE_KEY = "trip_date date, start_station_id long, bike_type string"
-_DELTA_SCHEMA = f"{DEPARTURE_KEY}, delta long"
-_BUCKET_STATE = (
-    "trip_ids array<long>, received_us array<long>, trip_dates array<date>, "
-    "stations array<long>, bike_types array<string>"
-)
-_STATE_TTL_MS = 60 * 86_400 * 1000
-_STATE_COLUMNS = ["trip_id", "received_us", "trip_date", "start_station_id", "bike_type"]
-
-
-def _retract_and_count(key, batches, state):
-    """Latest version per trip for one hash bucket of trip ids, as count changes.
-
-    State holds the bucket's trips as columnar arrays. A version newer than the stored one
-    emits -1 for the departure key it replaces and +1 for its own; older or equal versions
-    change nothing. A trip is dropped from state once the watermark (arrival time) is 60 days
-    past its latest version, when no correction can still arrive.
-    """
-    import numpy as np
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        held = pd.DataFrame(dict(zip(_STATE_COLUMNS, (list(v) for v in state.get))))
-    else:
-        held = pd.DataFrame({c: [] for c in _STATE_COLUMNS})
-    rows["received_us"] = rows["received_at"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-    newest = rows.sort_values("received_us", kind="stable").drop_duplicates("trip_id", keep="last")
-    newest = newest.assign(
-        trip_date=[None if pd.isna(t) else t.date() for t in newest["trip_start_time"]]
-    )[_STATE_COLUMNS]
-    j = newest.merge(held, on="trip_id", how="left", suffixes=("", "_old"))
-    changed = j[j["received_us_old"].isna() | (j["received_us"] > j["received_us_old"])]
-    minus = changed[changed["received_us_old"].notna() & changed["trip_date_old"].notna()]
-    plus = changed[changed["trip_date"].notna()]
-    cols = ["trip_date", "start_station_id", "bike_type"]
-    deltas = pd.concat(
-        [
-            minus[[c + "_old" for c in cols]].set_axis(cols, axis=1).assign(delta=-1),
-            plus[cols].assign(delta=1),
-        ],
-        ignore_index=True,
-    )
-    updated = pd.concat(
-        [held[~held["trip_id"].isin(changed["trip_id"])], changed[_STATE_COLUMNS]],
-        ignore_index=True,
-    )
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    updated = updated[updated["received_us"] + _STATE_TTL_MS * 1000 >= watermark_us]
-
-    def nullable(series):
-        return [None if pd.isna(v) else v for v in series]
-
-    state.update(
-        (
-            [int(v) for v in updated["trip_id"]],
-            [int(v) for v in updated["received_us"]],
-            nullable(updated["trip_date"]),
-            [None if pd.isna(v) else int(v) for v in updated["start_station_id"]],
-            nullable(updated["bike_type"]),
-        )
-    )
-    if len(deltas):
-        deltas["start_station_id"] = deltas["start_station_id"].astype("Int64")
-        yield deltas
+    """The breaching ``(month, rule)`` rows after the most recent micro-batch; none if it cleared all."""
+    published = spark.read.parquet(os.path.join(result_dir, "published"))
+    last = published.agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(_snapshot(result_dir, last))
 
 
 def stream_daily_departures(
     spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = 1, state_buckets: int = 64,
+    files_per_batch: int | None = 1,
 ) -> None:
-    """Keep daily departures per (date, station, bike type) over latest trip versions current.
-
-    Per-trip state (the latest version seen, held per hash bucket of trip ids so one Python call
-    handles many trips at once) turns each correction into a retraction of the old departure key
-    and an addition of the new one. Each micro-batch folds its changes into the previous count
-    snapshot and writes ``result_dir/snapshots/batch_id=N`` (rewritten idempotently on replay);
-    counts are bounded by dates x stations x types. Raise ``state_buckets`` with the number of
-    trips so each bucket's state stays small.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """Keep the latest version of every trip as state and publish the trips that change.
 
-    deltas = (
+    Each micro-batch writes the current version of the trips it touched to
+    ``result_dir/trips/batch_id=N`` (rewritten idempotently on replay), so its cost follows the
+    batch and not the feed so far.
+    """
+    version = F.struct("trip_start_time", "start_station_id", "bike_type")
+    latest = (
         read_feed(spark, source_dir, files_per_batch)
-        .withColumn("__arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("__arrival", LATE_ALLOWANCE)
-        .withColumn("__bucket", F.pmod(F.xxhash64("trip_id"), F.lit(state_buckets)))
-        .groupBy("__bucket")
-        .applyInPandasWithState(
-            _retract_and_count,
-            _DELTA_SCHEMA,
-            _BUCKET_STATE,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .groupBy("trip_id")
+        .agg(F.max_by(version, "received_at").alias("version"))
     )
-    keys = ["trip_date", "start_station_id", "bike_type"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        empty = spark_.createDataFrame([], f"{DEPARTURE_KEY}, trips long")
-        previous = _snapshot_or_empty(spark_, result_dir, batch_id - 1, empty)
-        merged = (
-            previous.select(*keys, F.col("trips").alias("delta"))
-            .unionByName(batch.select(*keys, "delta"))
-            .groupBy(*keys)
-            .agg(F.sum("delta").alias("trips"))
-            .where(F.col("trips") != 0)
-        )
-        merged.write.mode("overwrite").parquet(_snapshot(result_dir, batch_id))
+        changed = os.path.join(result_dir, "trips", f"batch_id={batch_id}")
+        batch.select("trip_id", "version.*").write.mode("overwrite").parquet(changed)
 
     writer = (
-        deltas.writeStream.outputMode("append")
+        latest.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -306,7 +217,8 @@ def stream_daily_departures(
 
 
 def current_departures(spark: SparkSession, result_dir: str) -> DataFrame:
-    """Daily departures after the most recent micro-batch."""
-    snaps = spark.read.parquet(os.path.join(result_dir, "snapshots"))
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(last, "batch_id").drop("batch_id")
+    """Daily departures after the most recent micro-batch, each trip in its latest version."""
+    trips = spark.read.parquet(os.path.join(result_dir, "trips"))
+    version = F.struct("trip_start_time", "start_station_id", "bike_type")
+    latest = trips.groupBy("trip_id").agg(F.max_by(version, "batch_id").alias("version"))
+    return daily_departures(latest.select("version.*"))
