@@ -25,6 +25,8 @@ from spokeshare.llm.common import staged
 PROJECTIONS = 8
 CONFIDENCE = 0.98
 LEAF = 64
+#: Results kept beyond those asked for, so that few ties need a second look.
+SPARE = 12
 SHARD_VECTORS, QUERY_BLOCK = 8192, 512
 
 
@@ -74,34 +76,66 @@ class Shard:
         self.ids, self.rows = ids[self.tree.order], rows[self.tree.order]
         self.limit = chi_square_limit(CONFIDENCE, PROJECTIONS)
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the k nearest found, the query's own row left out."""
-        tree = self.tree
-        point = query @ self.directions[:-1]
-        gap = np.maximum(np.maximum(tree.least - point, point - tree.greatest), 0)
-        reach = (gap**2).sum(axis=1)  # squared projected distance at which each leaf begins
-        order = np.argsort(reach)
-        length = query @ query + self.longest**2
-        ids, scores, done, step = np.empty(0, np.int64), np.empty(0), 0, 4
-        while done < len(order):
-            if len(scores) >= k and reach[order[done]] >= self.limit * max(length - 2 * scores.min(), 0):
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, ids and inner products of the k nearest found for each query, its own row left out.
+
+        All queries take their next leaves together, and each leaf is multiplied with all queries
+        that have reached it.
+        """
+        tree, queries = self.tree, queries.astype(np.float64)
+        points = queries @ self.directions[:-1]
+        gap = np.maximum(np.maximum(tree.least - points[:, None], points[:, None] - tree.greatest), 0)
+        reach = (gap**2).sum(axis=2)  # squared projected distance at which each leaf begins
+        order = np.argsort(reach, axis=1)
+        lengths = (queries**2).sum(axis=1) + self.longest**2
+        kept = k + SPARE
+        rows, scores = np.full((len(queries), kept), -1), np.full((len(queries), kept), -np.inf)
+        at, done, step = np.arange(len(queries)), 0, 4
+        while done < order.shape[1]:
+            worst = -np.partition(-scores[at], k - 1, axis=1)[:, k - 1]
+            ahead = reach[at, order[at, done]]
+            at = at[ahead < self.limit * np.maximum(lengths[at] - 2 * worst, 0)] if done else at
+            if not len(at):
                 break
-            leaves = order[done : done + step]
-            at = np.concatenate([np.arange(tree.starts[leaf], tree.starts[leaf + 1]) for leaf in leaves])
-            at = at[self.ids[at] != query_id]
-            ids, scores = best(np.concatenate([ids, self.ids[at]]), np.concatenate([scores, (self.rows[at] * query).sum(axis=1)]), k)
+            leaves = order[at, done : done + step]
+            new_rows, new_scores = self.verified(leaves, query_ids[at], queries[at])
+            all_rows, all_scores = np.hstack([rows[at], new_rows]), np.hstack([scores[at], new_scores])
+            best = np.argpartition(-all_scores, kept - 1, axis=1)[:, :kept]
+            rows[at], scores[at] = np.take_along_axis(all_rows, best, axis=1), np.take_along_axis(all_scores, best, axis=1)
+            # Where equal scores fill all spare places, the least ids have to be picked among all of them.
+            level = -np.partition(-scores[at], k - 1, axis=1)[:, k - 1] - 1e-12 * self.longest**2
+            for i in np.flatnonzero((scores[at].min(axis=1) >= level) & np.isfinite(level)):
+                rivals = np.flatnonzero(all_scores[i] >= level[i])
+                chosen = rivals[self.ranked(all_rows[i, rivals], queries[at[i]])[0][:kept]]
+                rows[at[i]], scores[at[i]] = all_rows[i, chosen], all_scores[i, chosen]
             done, step = done + step, step * 2
-        return ids, scores
-
-
-def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k greatest scores; among equals the least ids."""
-    if len(ids) > k:
-        worst = np.partition(scores, len(scores) - k)[len(scores) - k]
-        keep = scores >= worst
-        ids, scores = ids[keep], scores[keep]
-    order = np.lexsort([ids, -scores])[:k]
-    return ids[order], scores[order]
+        out = []
+        for query_id, query, own in zip(query_ids, queries, rows, strict=True):
+            own = own[own >= 0]
+            first, exact = self.ranked(own, query)
+            out.append((np.full(len(first[:k]), query_id), self.ids[own[first[:k]]], exact[first[:k]]))
+        return tuple(np.concatenate(column) for column in zip(*out, strict=True))
+
+    def verified(self, leaves: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and inner products of the vectors in each query's leaves, padded with -1 and -inf."""
+        n, step = leaves.shape
+        rows, scores = np.full((n * step, LEAF), -1), np.full((n * step, LEAF), -np.inf)
+        by_leaf = np.argsort(leaves, axis=None, kind="stable")
+        edges = np.searchsorted(leaves.ravel()[by_leaf], np.arange(len(self.tree.starts)))
+        for leaf in np.unique(leaves):
+            visits = by_leaf[edges[leaf] : edges[leaf + 1]]
+            own = np.arange(self.tree.starts[leaf], self.tree.starts[leaf + 1])
+            rows[visits, : len(own)] = own
+            scores[visits, : len(own)] = queries[visits // step] @ self.rows[own].T
+        rows, scores = rows.reshape(n, -1), scores.reshape(n, -1)
+        itself = (rows >= 0) & (self.ids[rows] == query_ids[:, None])
+        rows[itself], scores[itself] = -1, -np.inf
+        return rows, scores
+
+    def ranked(self, rows: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the rows by inner product, greatest first and then least id; the products, summed alike for equal vectors."""
+        exact = (self.rows[rows] * query).sum(axis=1)
+        return np.lexsort([self.ids[rows], -exact]), exact
 
 
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -128,11 +162,8 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
             for row in batch.itertuples(index=False):
                 if row.shard not in built:
                     built = {row.shard: Shard(*vectors.unpacked(row.ids, row.vectors), longest)}
-                out = []
-                for query_id, query in zip(*vectors.unpacked(row.query_ids, row.queries), strict=True):
-                    ids, scores = built[row.shard].search(query_id, query.astype(np.float64), k)
-                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-                yield pd.concat(out)
+                query_ids, ids, scores = built[row.shard].search(*vectors.unpacked(row.query_ids, row.queries), k)
+                yield pd.DataFrame({"query_id": query_ids, "vec_id": ids, "score": scores})
 
     found = pairs.select("shard", "query_ids", "queries", "ids", "vectors").mapInPandas(search, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
