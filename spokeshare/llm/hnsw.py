@@ -5,12 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 LINKS = 16
-BUILD_BEAM = 32
+BUILD_BEAM = 16
 #: One vector in so many is in each next level too.
 LEVEL_SHARE = 16
-TOGETHER = 256
+TOGETHER = 512
 #: Vectors of a beam that are followed at a time.
-FOLLOWED = 4
+FOLLOWED = 8
 
 
 class Graph:
@@ -87,8 +87,8 @@ class Graph:
         return ids, near
 
     def chosen(self, near: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """LINKS of the candidates of each row: the nearest first, and none that is nearer to one already
-        chosen than to the row itself, so that links lead out of dense groups; then the nearest others."""
+        """LINKS of the candidates of each row: first up to half that are nearer to the row than to any
+        one chosen before, so that links lead out of dense groups; then the nearest others."""
         order = np.argsort(-near, axis=1, kind="stable")
         near, ids = np.take_along_axis(near, order, axis=1), np.take_along_axis(ids, order, axis=1)
         real = np.isfinite(near)
@@ -98,6 +98,7 @@ class Graph:
         for k in range(ids.shape[1]):
             closest = np.where(picked, between[:, k], -np.inf).max(axis=1)
             picked[:, k] = real[:, k] & (closest < near[:, k])
+        picked &= np.cumsum(picked, axis=1) <= LINKS // 2
         rank = np.where(picked, 0, np.where(real, 1, 2)) * ids.shape[1] + np.arange(ids.shape[1])
         best = np.argsort(rank, axis=1)[:, :LINKS]
         out = np.full((len(ids), LINKS), -1, np.int32)

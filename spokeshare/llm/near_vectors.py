@@ -3,9 +3,9 @@
 Only vectors with the same label are compared. Equal vectors are one, however many there are.
 The distinct vectors of a label are dealt into shards, each with a hierarchical navigable
 small-world graph, and every block of vectors queries every shard of its label with a beam. Part of
-each block is audited against all vectors of the shard. While the audit misses a link, the beam
-grows fourfold, up to the whole shard; a query whose beam holds nothing but links goes on to the
-whole shard at once. Links are confirmed in double precision.
+each block is audited against all vectors of the shard. If the audit misses a link, the beam grows,
+in the end to the whole shard; a query whose beam holds nothing but links goes on to the whole
+shard at once. Links are confirmed in double precision.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeshare.llm import vectors
-from spokeshare.llm.common import staged
+from spokeshare.llm.common import partitions_for, staged
 from spokeshare.llm.components import components
 from spokeshare.llm.hnsw import TOGETHER, Graph
 
 SHARD_VECTORS, QUERY_BLOCK = 8192, 2048
-BEAM, WIDER = 48, 4
+#: Beams to try before the whole shard, which costs less than a much wider one would.
+BEAMS = (32,)
 AUDITED = 512
 #: Single precision may miss a similarity by this much; what lies within is decided in double precision.
 ROUNDING = 1e-5
@@ -66,14 +67,12 @@ def links(graph: Graph, queries: np.ndarray, own: np.ndarray, similarity: float)
     single = queries.astype(np.float32)
     audited = every[:: max(1, len(every) // AUDITED)]
     wanted = in_whole_shard(graph.vectors, single, audited, least)
-    beam = BEAM
-    while beam < len(graph.vectors):
+    for beam in BEAMS:
         pairs, full = candidates(graph, single, own, beam, least)
         pairs = np.hstack([pairs[:, ~np.isin(pairs[0], full)], in_whole_shard(graph.vectors, single, full, least)])
         width = len(graph.vectors)
         if np.isin(wanted[0] * width + wanted[1], pairs[0] * width + pairs[1]).all():
             return pairs
-        beam *= WIDER
     return in_whole_shard(graph.vectors, single, every, least)
 
 
@@ -120,7 +119,10 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFram
     distinct = staged(labelled.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
     sizes = distinct.groupBy("label").agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards"), F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks"))
     dealt = distinct.withColumnRenamed("first", "vec_id").join(sizes, "label")
-    shards = vectors.packed(dealt.withColumn("shard", vectors.dealt(F.col("shards"), 1)), "label", "shard", weight="copies")
+    # Few rows, and each much work: an explicit number of partitions, which Spark doesn't merge again.
+    tasks = partitions_for(embeddings.sparkSession, distinct.count(), QUERY_BLOCK)
+    in_shards = dealt.withColumn("shard", vectors.dealt(F.col("shards"), 1)).repartition(tasks, "label", "shard")
+    shards = vectors.packed(in_shards, "label", "shard", weight="copies")
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,8 +133,7 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFram
     index = staged(shards.mapInPandas(build, f"{schema}, links binary"), "vector-graphs")
     asked = vectors.packed(dealt.withColumn("block", vectors.dealt(F.col("blocks"), 2)), "label", "block")
     asked = asked.select("label", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    # A task for each block and shard: few rows, and each much work.
-    pairs = asked.join(index, "label").select("query_ids", "queries", "ids", "vectors", "weights", "links")
+    pairs = asked.join(index, "label").select("query_ids", "queries", "ids", "vectors", "weights", "links").repartition(tasks)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
