@@ -1,8 +1,9 @@
 """One entry point per analysis: ``job(spark, data_dir) -> DataFrame``.
 
 Each job reads the typed input tables of ``data_dir`` (one Parquet table per name) and returns
-the analysis as a lazy DataFrame; nothing is collected. Jobs that also write tables put them in
-a fresh folder under the session's shared checkpoint folder (``spark.checkpoint.dir``).
+the analysis as a lazy DataFrame; nothing is collected. Jobs that also write tables put them
+under the session's shared checkpoint folder (``spark.checkpoint.dir``), in a folder named after the
+job and the input folder, and replace what an earlier run wrote there.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from spokeshare.plans import (
     utilization,
     weather,
 )
-from spokeshare.session import scratch_path
+from spokeshare.session import output_dir
 from spokeshare.sources.tables import Tables
 
 
@@ -28,6 +29,13 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _priced(t: Tables) -> DataFrame:
+    """The assumptions for economics, which stop with an error without a single baseline type."""
+    bike_types = t.bike_types()
+    quality.require_single_baseline(bike_types)
+    return bike_types
+
+
 # Utilization
 def study_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.study_period(_t(spark, data_dir).trips())
@@ -76,57 +84,57 @@ def fleet_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # Economics
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.unit_economics(t.trips(), t.bike_types())
+    return economics.unit_economics(t.trips(), _priced(t))
 
 
 def monthly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.monthly_revenue_share(t.trips(), t.bike_types())
+    return economics.monthly_revenue_share(t.trips(), _priced(t))
 
 
 def revenue_by_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.revenue_by_user_type(t.trips(), t.bike_types())
+    return economics.revenue_by_user_type(t.trips(), _priced(t))
 
 
 def type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.type_comparison(t.trips(), t.bike_types())
+    return economics.type_comparison(t.trips(), _priced(t))
 
 
 def monthly_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.monthly_unit_economics(t.trips(), t.bike_types())
+    return economics.monthly_unit_economics(t.trips(), _priced(t))
 
 
 def payback_by_bike_type(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.payback_by_bike_type(t.trips(), t.bike_types())
+    return economics.payback_by_bike_type(t.trips(), _priced(t))
 
 
 def breakeven_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.breakeven_utilization(t.trips(), t.bike_types())
+    return economics.breakeven_utilization(t.trips(), _priced(t))
 
 
 def tipping_points(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.tipping_points(t.trips(), t.bike_types())
+    return economics.tipping_points(t.trips(), _priced(t))
 
 
 def monthly_threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return economics.monthly_threshold_monitor(t.trips(), t.bike_types(), t.alert_rules())
+    return economics.monthly_threshold_monitor(t.trips(), _priced(t), t.alert_rules())
 
 
 def seasonal_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return forecast.seasonal_demand_forecast(t.trips(), t.bike_types())
+    return forecast.seasonal_demand_forecast(t.trips(), _priced(t))
 
 
 def weather_adjusted_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return weather.weather_adjusted_utilization(t.trips(), t.bike_types())
+    return weather.weather_adjusted_utilization(t.trips(), _priced(t))
 
 
 # Adoption and stations
@@ -235,7 +243,7 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 # Scenarios
 def _plan_args(spark: SparkSession, data_dir: str):
     t = _t(spark, data_dir)
-    return t, (t.trips(), t.bike_types(), t.scenarios(), t.allocations())
+    return t, (t.trips(), _priced(t), t.scenarios(), t.allocations())
 
 
 def scenario_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +268,7 @@ def scenario_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_capital_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return scenarios.scenario_capital_check(t.bike_types(), t.scenarios(), t.allocations())
+    return scenarios.scenario_capital_check(_priced(t), t.scenarios(), t.allocations())
 
 
 def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,13 +304,23 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every record; write the clean and quarantine tables and the rejects per reason."""
     t = _t(spark, data_dir)
-    return quality.validate_trips(t.trips(), t.stations(), t.bike_types())
+    out = output_dir(spark, data_dir, "validated-trips")
+    checked = quality.with_reject_reason(t.trips(), t.stations(), t.bike_types())
+    quality.write_checked_trips(checked, f"{out}/trips")
+    written = quality.read_checked_trips(spark, f"{out}/trips")
+    quality.reject_counts(written).write.mode("overwrite").parquet(f"{out}/rejects")
+    return quality.validity(written)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the analysis-ready trips and the quarantined ones; returns the former."""
     t = _t(spark, data_dir)
-    return quality.clean_trips(t.trips(), t.stations(), t.bike_types())
+    out = output_dir(spark, data_dir, "clean-trips")
+    quality.write_checked_trips(quality.checked_clean_trips(t.trips(), t.stations(), t.bike_types()), out)
+    written = quality.read_checked_trips(spark, out)
+    return written.where("outcome = 'clean'").select(*quality.TRIP_COLUMNS)
 
 
 def unmatched_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,8 +344,12 @@ def validate_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Report jobs (write outputs under the shared checkpoint folder)
 def script_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.script_report_job(spark, data_dir, scratch_path(spark, "script-report"))
+    return report.script_report_job(spark, data_dir, output_dir(spark, data_dir, "script-report"))
 
 
 def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.sql_report_job(spark, data_dir, scratch_path(spark, "sql-report"))
+    return report.sql_report_job(spark, data_dir, output_dir(spark, data_dir, "sql-report"))
+
+
+def ordered_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.ordered_sql_report(spark, data_dir, output_dir(spark, data_dir, "ordered-report"))

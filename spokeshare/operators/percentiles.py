@@ -33,6 +33,16 @@ from pyspark.sql import functions as F
 _GK = "__group"
 
 
+def _with_edges(freq: DataFrame, edges: DataFrame, salts: int = 16) -> DataFrame:
+    """Join each group's edges to its values, which a few hot groups may hold nearly all of.
+
+    Values get a salt and the edges one copy per salt, so a group spreads over several tasks.
+    """
+    salted = freq.withColumn("__salt", F.pmod(F.xxhash64("v", "w"), F.lit(salts)).cast("int"))
+    copies = edges.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [_GK, "__salt"]).drop("__salt")
+
+
 def exact_percentiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -55,14 +65,17 @@ def exact_percentiles(
     all_freq = df.groupBy(
         F.struct(*[F.col(c) for c in g]).alias(_GK), F.col(value_col).alias("v")
     ).agg(F.count(F.lit(1)).alias("w"))
+    # Every use of the counts reads the weights too. Spark then recognizes their shuffle each time
+    # and runs it once; a use of the values alone would read and shuffle the input again.
+    counted = F.when(F.col("w") > 0, F.col("v"))
     groups = all_freq.groupBy(_GK).agg(
         F.sum("w").alias("__rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("w"))), F.lit(0)).alias("__n"),
         F.sum(F.col("v") * F.col("w")).alias("__sum"),
-        F.percentile_approx("v", fractions, 10 * buckets).alias("__edges"),
-        F.min("v").alias("__lo"),
-        F.max("v").alias("__hi"),
-        F.greatest(F.ceil(F.count("v") / F.lit(buckets * max_window)), F.lit(1)).alias("__subs"),
+        F.percentile_approx(counted, fractions, 10 * buckets).alias("__edges"),
+        F.min(counted).alias("__lo"),
+        F.max(counted).alias("__hi"),
+        F.greatest(F.ceil(F.count(counted) / F.lit(buckets * max_window)), F.lit(1)).alias("__subs"),
     )
     extras = []
     if rows_col:
@@ -70,7 +83,8 @@ def exact_percentiles(
     if mean_col:
         extras.append(F.try_divide(F.col("__sum"), F.col("__n")).alias(mean_col))
 
-    freq = all_freq.where(F.col("v").isNotNull())
+    # For the same reason NULL values drop out by a filter that can't move below the count.
+    freq = all_freq.where(F.when(F.col("v").isNotNull(), F.col("w")) > 0)
     b0 = F.size(F.filter("__edges", lambda e: e < F.col("v")))
     lo = F.when(F.col("b0") == 0, F.col("__lo")).otherwise(F.element_at("__edges", F.col("b0")))
     hi = F.when(F.col("b0") == buckets - 1, F.col("__hi")).otherwise(
@@ -84,7 +98,7 @@ def exact_percentiles(
         F.lit(0),
     )
     fb = (
-        freq.join(groups.select(_GK, "__edges", "__lo", "__hi", "__subs"), _GK)
+        _with_edges(freq, groups.select(_GK, "__edges", "__lo", "__hi", "__subs"))
         .withColumn("b0", b0)
         .select(
             _GK,

@@ -208,7 +208,10 @@ def _station_electric(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def charging_gap_by_ward(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Rank wards by e-bike departures per charging station; wards without chargers first."""
+    """Rank wards by e-bike departures per charging station; wards without chargers first.
+
+    The rows come in the order of their rank.
+    """
     per = _station_electric(trips, stations)
     wards = per.groupBy("ward").agg(
         F.sum("electric").alias("ebike_trips"),
@@ -224,7 +227,8 @@ def charging_gap_by_ward(trips: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("ebike_trips_per_charger").desc_nulls_last(),
         F.col("ward").asc_nulls_last(),
     ]
-    return wards.withColumn("gap_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ranked = wards.withColumn("gap_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.orderBy("gap_rank")
 
 
 def charging_candidates(trips: DataFrame, stations: DataFrame, k: int = 10) -> DataFrame:

@@ -18,47 +18,46 @@ from spokeshare.functions.rounding import safe_div
 
 
 def seasonal_demand_forecast(trips: DataFrame, bike_types: DataFrame) -> DataFrame:
-    """Rows per (next-year month, listed bike type): forecast, index, flat forecast, basis."""
+    """Rows per (next-year month, listed bike type): forecast, index, flat forecast, basis.
+
+    A calendar month observed in several years counts with all of them. A listed type without
+    trips is forecast at zero, with basis ``no_trips``.
+    """
     spark = trips.sparkSession
     dated = trips.where(F.col("trip_start_time").isNotNull())
     daily = dated.groupBy(month_start().alias("month"), trip_date().alias("d"), "bike_type").agg(
         F.count(F.lit(1)).alias("n")
     )
     month_dates = daily.groupBy("month").agg(F.count_distinct("d").alias("dates"))
+    listed = month_dates.crossJoin(bike_types.select("bike_type").distinct())
     per = daily.groupBy("month", "bike_type").agg(F.sum("n").alias("trips"))
-    per = per.join(month_dates, "month").join(bike_types.select("bike_type"), "bike_type")
-    per = per.withColumn("rate", F.col("trips") / F.col("dates"))
+    # A month in which a type was never ridden counts for it with zero trips.
+    per = listed.join(per, ["month", "bike_type"], "left").fillna(0, "trips")
     mean_rate = per.groupBy("bike_type").agg(
         (F.sum("trips") / F.sum("dates")).alias("mean_rate"),
         F.max("month").alias("last_month"),
     )
-    observed = per.join(mean_rate, "bike_type").select(
-        "bike_type",
-        F.month("month").alias("cal_month"),
-        "rate",
-        safe_div(F.col("rate"), F.col("mean_rate")).alias("index"),
+    observed = (
+        per.groupBy("bike_type", F.month("month").alias("cal_month"))
+        .agg((F.sum("trips") / F.sum("dates")).alias("rate"))
+        .join(mean_rate.select("bike_type", "mean_rate"), "bike_type")
+        .select("bike_type", "cal_month", safe_div(F.col("rate"), F.col("mean_rate")).alias("index"))
     )
     cal = spark.range(1, 13).select(F.col("id").cast("int").alias("target"))
-    grid = cal.crossJoin(mean_rate)
-    cand = grid.join(observed, "bike_type").withColumn(
-        "dist",
-        F.least(
-            F.abs(F.col("target") - F.col("cal_month")),
-            12 - F.abs(F.col("target") - F.col("cal_month")),
-        ),
-    )
+    apart = F.abs(F.col("target") - F.col("cal_month"))
+    cand = cal.crossJoin(mean_rate).join(observed, "bike_type").withColumn("dist", F.least(apart, 12 - apart))
     w = Window.partitionBy("bike_type", "target").orderBy("dist", "cal_month")
     nearest = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
-    next_year = F.year("last_month") + 1
-    month = F.make_date(next_year, F.col("target"), F.lit(1))
+    month = F.make_date(F.year("last_month") + 1, F.col("target"), F.lit(1))
     days = F.dayofmonth(F.last_day(month))
     return nearest.select(
         month.alias("month"),
         "bike_type",
-        F.when(F.col("dist") == 0, F.lit("observed")).otherwise(F.lit("nearest_month")).alias(
-            "basis"
-        ),
+        F.when(F.col("mean_rate") == 0, F.lit("no_trips"))
+        .when(F.col("dist") == 0, F.lit("observed"))
+        .otherwise(F.lit("nearest_month"))
+        .alias("basis"),
         F.col("index").alias("seasonal_index"),
-        (F.col("mean_rate") * F.col("index") * days).alias("forecast_trips"),
+        (F.col("mean_rate") * F.coalesce("index", F.lit(0.0)) * days).alias("forecast_trips"),
         (F.col("mean_rate") * days).alias("flat_forecast_trips"),
     )

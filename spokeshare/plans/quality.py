@@ -9,8 +9,9 @@ ids, bike types), so they run in one pass over the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokeshare.functions.calendar import hours_between, month_start
 from spokeshare.functions.rounding import pct
@@ -69,7 +70,11 @@ def with_reject_reason(trips: DataFrame, stations: DataFrame, bike_types: DataFr
 
 def validate_trips(trips: DataFrame, stations: DataFrame, bike_types: DataFrame) -> DataFrame:
     """One row per raw trip record: its id, arrival time, validity and reject reason."""
-    checked = with_reject_reason(trips, stations, bike_types)
+    return validity(with_reject_reason(trips, stations, bike_types))
+
+
+def validity(checked: DataFrame) -> DataFrame:
+    """The id, arrival time, validity and reject reason of checked records."""
     return checked.select(
         "trip_id",
         "received_at",
@@ -105,21 +110,21 @@ def clean_trips(trips: DataFrame, stations: DataFrame, bike_types: DataFrame) ->
     return checked.where(F.col("reject_reason").isNull()).select(*TRIP_COLUMNS)
 
 
-def write_clean_and_quarantine(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write kept records to the clean table and rejected ones, with reasons, to quarantine.
+def write_checked_trips(checked: DataFrame, out_dir: str) -> None:
+    """Write the clean and the quarantine table in one pass over the checked records.
 
-    ``checked`` is persisted for the two writes so the feed is read and validated once.
+    They are the ``outcome=clean`` and ``outcome=quarantine`` parts of ``out_dir``; quarantined
+    records keep their reason. An earlier run's tables are replaced.
     """
-    checked = checked.persist()
-    try:
-        checked.where(F.col("reject_reason").isNull()).select(*TRIP_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(clean_path)
-        checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            quarantine_path
-        )
-    finally:
-        checked.unpersist()
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    rows = checked.select(*TRIP_COLUMNS, "reject_reason", outcome.alias("outcome"))
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+
+
+def read_checked_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Both tables that :func:`write_checked_trips` wrote, with ``outcome`` and ``reject_reason``."""
+    schema = T.StructType([*TRIPS_SCHEMA, T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(out_dir)
 
 
 def unmatched_trips_report(trips: DataFrame, stations: DataFrame) -> DataFrame:

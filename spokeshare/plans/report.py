@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeshare.functions.text import label_prefix
@@ -80,9 +81,11 @@ def chart_series(
     econ = economics.unit_economics(trips, bike_types)
     comp = scenarios.scenario_comparison(trips, bike_types, scenario_rows, allocations)
     wards = adoption.top_ebike_wards(trips, stations, top_wards)
-    type_pos = F.when(F.col("is_baseline"), 0).otherwise(1)
-    util = util.join(bike_types.select("bike_type", "is_baseline"), "bike_type")
-    econ = econ.join(bike_types.select("bike_type", "is_baseline"), "bike_type")
+    # The baseline type comes first, the others follow by name.
+    by_type = Window.orderBy(F.col("is_baseline").desc_nulls_last(), "bike_type")
+    places = bike_types.select("bike_type", (F.row_number().over(by_type) - 1).alias("place"))
+    type_pos = F.col("place")
+    util, econ = util.join(places, "bike_type"), econ.join(places, "bike_type")
     parts = [
         _series(util, "utilization", "trips_per_bike_per_day", F.col("bike_type"),
                 F.col("trips_per_bike_per_day"), F.format_number("trips_per_bike_per_day", 2),
@@ -178,11 +181,57 @@ def register_input_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def sql_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run the seven SQL-style analyses over named views and store each as a Parquet table."""
+    """Run the seven SQL-style analyses over named views and store each as a named table.
+
+    The rows lie as Parquet under ``out_dir``; a view in the session's catalog, named after the
+    analysis, reads them. A later run replaces both.
+    """
     register_input_views(spark, data_dir)
     outputs = _sql_outputs(spark)
 
     def write(df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        spark.read.schema(df.schema).parquet(path).createOrReplaceTempView(name)
 
     return _write_all(spark, outputs, write)
+
+
+#: Order of each report from the top: column and whether it descends. Key columns break ties.
+REPORT_ORDER = {
+    "utilization_active_days": (("trips_per_bike_per_day", True), ("bike_type",)),
+    "monthly_revenue_share": (None, ("month", "bike_type")),
+    "type_mix_by_user": (None, ("user_type", "bike_type")),
+    "adoption_by_ward_area": (("ebike_share_pct", True), ("ward", "area_type")),
+    "charging_productivity": (("ebike_trips_per_station", True), ("ward",)),
+    "scenario_ranking": (("year1_profit", True), ("scenario_id",)),
+}
+
+
+def ordered_sql_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write six SQL analyses in reading order; returns the order: report, position, key columns.
+
+    Each report is one file under ``out_dir``, so that reading it back gives the rows from the
+    top. The measured column descends with NULLs first, and its ties and the other reports follow
+    the key columns with NULLs last. The reports hold a row per ward, month or scenario, never
+    trips, so one sorted file each is small.
+    """
+    register_input_views(spark, data_dir)
+    outputs = _sql_outputs(spark)
+    listed = []
+    for name, (measure, keys) in REPORT_ORDER.items():
+        order = [F.col(measure[0]).desc_nulls_first()] if measure else []
+        order += [F.col(k).asc_nulls_last() for k in keys]
+        path = os.path.join(out_dir, name)
+        outputs[name].orderBy(*order).coalesce(1).write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(outputs[name].schema).parquet(path)
+        text = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")]
+        listed.append(
+            rows.select(
+                F.lit(name).alias("report_name"),
+                F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
+                text[0].alias("key_1"),
+                text[1].alias("key_2"),
+            )
+        )
+    return reduce(DataFrame.unionByName, listed).orderBy("report_name", "position")

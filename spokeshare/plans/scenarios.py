@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spokeshare.functions.rounding import (
     floor_div_decimal,
@@ -317,6 +318,9 @@ def scenario_tradeoffs(
 CONTINUOUS_COLUMNS = ("fleet_size", "lifespan_years", "dock_lifespan_years")
 
 
+OVERRIDE_MONEY = DecimalType(16, 4)
+
+
 def apply_overrides(rates: DataFrame, overrides: DataFrame) -> DataFrame:
     """Assumption rows per variant with one value replaced.
 
@@ -335,6 +339,8 @@ def apply_overrides(rates: DataFrame, overrides: DataFrame) -> DataFrame:
             continue
         if name in ASSUMPTION_COLUMNS:
             target = "double" if name in CONTINUOUS_COLUMNS else types[name]
+            if isinstance(target, DecimalType):
+                target = OVERRIDE_MONEY  # a case may set a price in hundredths of a cent
             out.append(
                 F.when(hit & (F.col("parameter") == name), F.col("value").cast(target))
                 .otherwise(F.col(name).cast(target))

@@ -114,9 +114,17 @@ def utilization_active_days(trips: DataFrame, bike_types: DataFrame) -> DataFram
 
 
 def utilization_elapsed(trips: DataFrame, bike_types: DataFrame) -> DataFrame:
-    """Trips per bike per elapsed day for every listed type and its ratio to the baseline."""
+    """Trips per bike per elapsed day for every listed type and its ratio to the baseline.
+
+    Without exactly one baseline type there is nothing to compare with, and the ratio is NULL.
+    """
     rates = type_rates(trips, bike_types, "elapsed")
-    baseline = rates.where(F.col("is_baseline")).select(F.col("u").alias("baseline_u"))
+    is_baseline = F.col("is_baseline") == F.lit(True)
+    baseline = rates.agg(
+        F.when(F.count_if(is_baseline) == 1, F.max(F.when(is_baseline, F.col("u")))).alias(
+            "baseline_u"
+        )
+    )
     return rates.crossJoin(baseline).select(
         "bike_type",
         "fleet_size",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -52,3 +53,9 @@ def require_checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run of one job."""
     return os.path.join(require_checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The folder that holds a job's tables for one input folder, the same on every run."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(require_checkpoint_root(spark), "results", f"{job}-{source}")
