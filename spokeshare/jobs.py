@@ -14,6 +14,7 @@ from spokeshare.plans import (
     adoption,
     durations,
     economics,
+    flows,
     forecast,
     quality,
     report,
@@ -353,3 +354,34 @@ def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.ordered_sql_report(spark, data_dir, output_dir(spark, data_dir, "ordered-report"))
+
+
+# Flows between stations
+def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return flows.station_net_flow(t.trips(), t.trip_ends())
+
+
+def trip_flows_by_ward(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return flows.trip_flows_by_ward(t.trips(), t.trip_ends(), t.stations())
+
+
+def station_dock_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return flows.station_dock_utilization(t.trips(), t.stations(), t.station_docks())
+
+
+def dock_need_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return flows.dock_need_by_station(t.trips(), t.trip_ends(), t.stations(), t.station_docks())
+
+
+def ebike_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return flows.ebike_rebalancing_plan(t.trips(), t.trip_ends(), t.stations())
+
+
+def charging_rollout_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return flows.charging_rollout_plan(t.trips(), t.stations(), scenario_comparison(spark, data_dir))

@@ -101,7 +101,17 @@ ALERT_RULES_SCHEMA = StructType(
     ]
 )
 
+TRIP_ENDS_SCHEMA = StructType(
+    [StructField("trip_id", LongType()), StructField("end_station_id", LongType())]
+)
+
+STATION_DOCKS_SCHEMA = StructType(
+    [StructField("station_id", LongType()), StructField("dock_count", IntegerType())]
+)
+
 SCHEMAS: dict[str, StructType] = {
+    "trip_ends": TRIP_ENDS_SCHEMA,
+    "station_docks": STATION_DOCKS_SCHEMA,
     "trips": TRIPS_SCHEMA,
     "stations": STATIONS_SCHEMA,
     "bike_types": BIKE_TYPES_SCHEMA,
@@ -169,3 +179,9 @@ class Tables:
 
     def alert_rules(self) -> DataFrame:
         return self.read("alert_rules")
+
+    def trip_ends(self) -> DataFrame:
+        return self.read("trip_ends")
+
+    def station_docks(self) -> DataFrame:
+        return self.read("station_docks")

@@ -8,7 +8,8 @@ import pytest
 from spokeshare import jobs
 from spokeshare.plans.oracle import oracle_queries
 
-TABLES = ("trips", "stations", "bike_types", "scenarios", "allocations", "sensitivity_cases", "alert_rules")
+TABLES = ("trips", "stations", "bike_types", "scenarios", "allocations", "sensitivity_cases", "alert_rules",
+          "trip_ends", "station_docks")
 
 
 def _norm(rows):

@@ -66,3 +66,17 @@ def test_tipping_values_equalize_returns(t):
     cost = float(el.annual_maint) + float(el.acquisition_cost) / el.lifespan_years + dock / el.dock_lifespan_years / el.bikes_per_bundle
     assert el.annual_revenue / cost == pytest.approx(ratio, rel=1e-9)
     assert tips["dock_cost"].electric_leads == (el.roi_pct > c.roi_pct)
+
+
+def test_charging_rollout_places_every_dock(spark):
+    import datetime as dt
+
+    from spokeshare.plans import flows
+
+    counts = {1: 5, 2: 3, 3: 3, 4: 9, 5: 0}  # e-bike departures; station 4 has charging already
+    trips = fx.trips(spark, [(dt.datetime(2025, 6, 1), 5.0, s, "electric", "Casual") for s, n in counts.items() for _ in range(n)])
+    places = fx.stations(spark, [(s, "S", f"Ward {s}", "urban", s == 4) for s in counts] + [(1, "S", "Ward 1", "urban", False)])
+    plans = spark.createDataFrame([(1, 7), (2, 1), (3, 0), (4, 11)], "scenario_id int, n_charging_docks long")
+    got = {(r.scenario_id, r.station_id): (r.ebike_trips, r.docks) for r in flows.charging_rollout_plan(trips, places, plans).collect()}
+    # 7 docks: 3.18, 1.91 and 1.91; 1 dock: 0.45, 0.27 and 0.27; 11 docks: 5, 3 and 3.
+    assert got == {(1, 1): (5, 3), (1, 2): (3, 2), (1, 3): (3, 2), (2, 1): (5, 1), (4, 1): (5, 5), (4, 2): (3, 3), (4, 3): (3, 3)}
