@@ -135,7 +135,7 @@ def seasonal_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_adjusted_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return weather.weather_adjusted_utilization(t.trips(), _priced(t))
+    return weather.weather_adjusted_utilization(t.trips(), t.bike_types(), t.weather())
 
 
 # Adoption and stations

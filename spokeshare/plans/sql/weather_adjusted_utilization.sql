@@ -1,6 +1,7 @@
 -- Utilization per bike type with each date's trips divided by that date's condition factor:
 -- the date's total trips over the mean total of dates in the same month and weekday/weekend
--- class. Dates with a factor below 0.8 count as depressed.
+-- class, averaged over the dates with the same kind of weather. Dates with a factor below 0.8
+-- count as depressed.
 WITH daily AS (
     SELECT bike_type, CAST(trip_start_time AS DATE) AS trip_date, COUNT(*) AS trips
     FROM trips GROUP BY ALL
@@ -13,8 +14,10 @@ totals AS (
 ),
 factor AS (
     SELECT t.trip_date, t.day_trips,
-           CAST(t.day_trips AS DOUBLE) / NULLIF(e.expected_trips, 0) AS factor
+           AVG(CAST(t.day_trips AS DOUBLE) / NULLIF(e.expected_trips, 0)) OVER (
+               PARTITION BY w.precip_mm >= 1, w.mean_temp_c < 10, w.mean_temp_c >= 25, w.max_wind_kmh >= 40) AS factor
     FROM totals t
+    LEFT JOIN weather w ON w.obs_date = t.trip_date
     JOIN (SELECT month, weekend, AVG(day_trips) AS expected_trips
           FROM totals GROUP BY month, weekend) e USING (month, weekend)
 ),

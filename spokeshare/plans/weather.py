@@ -1,28 +1,32 @@
 """Utilization per bike type adjusted for the day's riding conditions.
 
-No weather observations come with the trip feed, so the day's conditions are read from the
-demand itself: a date's total trips over all bike types, against the mean total of the dates
-that share its calendar month and its weekday-or-weekend class, gives a condition factor
-(below 1 on a rainy or cold day, above 1 on a fine one). Dividing each type's trips on a date by
-that factor estimates what the type would have carried under the usual conditions of that
-season and day class; averaging those over the type's active dates gives the adjusted
-utilization. Days whose factor falls below ``depressed_below`` count as depressed, and each
-type's share of trips on such days against normal days shows which type holds up in bad
-weather.
-
-With a weather table the factor would come from observed temperature and rain; the rest of the
-plan is the same. The work is one pass over the trips, reduced by partial aggregation to one
-row per (date, bike type) before anything is joined.
+A date's total trips over all bike types, against the mean total of the dates that share its
+calendar month and its weekday-or-weekend class, is its relative demand. Dates with the same
+weather (rain, temperature band, strong wind) share a condition factor: the mean relative demand
+under that weather. Dividing each type's trips on a date by that factor estimates what the type
+would have carried under the usual conditions of that season and day class; averaging those over
+the type's active dates gives the adjusted utilization. Days whose factor falls below
+``depressed_below`` count as depressed, and each type's share of trips on such days against
+normal days shows which type holds up in bad weather.
+
+Readings that are missing form classes of their own. Without any observations a date's relative
+demand itself is its factor.
+
+The work is one pass over the trips, reduced by partial aggregation to one row per
+(date, bike type) before anything is joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeshare.functions.rounding import pct, ratio_half_up, round_half_up, safe_div
 from spokeshare.plans.utilization import daily_type_counts
 
+#: Where rain, warmth and wind change class.
+WET_MM, COLD_C, HOT_C, STRONG_WIND_KMH = 1.0, 10.0, 25.0, 40.0
+
 
 def daily_condition_factor(daily: DataFrame) -> DataFrame:
     """Per date: total trips, the expected total for its month and day class, and their ratio.
@@ -49,8 +53,26 @@ def daily_condition_factor(daily: DataFrame) -> DataFrame:
     )
 
 
+def shared_by_weather(factor: DataFrame, observations: DataFrame) -> DataFrame:
+    """Replace each date's factor by the mean over the dates with the same kind of weather.
+
+    ``observations`` has one row per date at most: obs_date, precip_mm, mean_temp_c, max_wind_kmh.
+    """
+    kinds = observations.select(
+        F.col("obs_date").alias("trip_date"),
+        (F.col("precip_mm") >= WET_MM).alias("wet"),
+        F.when(F.col("mean_temp_c") < COLD_C, "cold").when(F.col("mean_temp_c") < HOT_C, "mild").when(F.col("mean_temp_c") >= HOT_C, "hot").alias("warmth"),
+        (F.col("max_wind_kmh") >= STRONG_WIND_KMH).alias("windy"),
+    )
+    same = Window.partitionBy("wet", "warmth", "windy")
+    return factor.join(kinds, "trip_date", "left").withColumn("factor", F.avg("factor").over(same)).drop("wet", "warmth", "windy")
+
+
 def weather_adjusted_utilization(
-    trips: DataFrame, bike_types: DataFrame, depressed_below: float = 0.8
+    trips: DataFrame,
+    bike_types: DataFrame,
+    observations: DataFrame | None = None,
+    depressed_below: float = 0.8,
 ) -> DataFrame:
     """One row per bike type present in trips and bike_types: observed and adjusted utilization.
 
@@ -60,6 +82,8 @@ def weather_adjusted_utilization(
     """
     daily = daily_type_counts(trips)
     factor = daily_condition_factor(daily)
+    if observations is not None:
+        factor = shared_by_weather(factor, observations)
     depressed = F.coalesce(F.col("factor") < F.lit(depressed_below), F.lit(False))
     dated = F.col("trip_date").isNotNull()
     per_day = daily.join(factor, "trip_date", "left").withColumn(

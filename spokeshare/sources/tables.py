@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -109,7 +110,17 @@ STATION_DOCKS_SCHEMA = StructType(
     [StructField("station_id", LongType()), StructField("dock_count", IntegerType())]
 )
 
+WEATHER_SCHEMA = StructType(
+    [
+        StructField("obs_date", DateType()),
+        StructField("mean_temp_c", DoubleType()),
+        StructField("precip_mm", DoubleType()),
+        StructField("max_wind_kmh", DoubleType()),
+    ]
+)
+
 SCHEMAS: dict[str, StructType] = {
+    "weather": WEATHER_SCHEMA,
     "trip_ends": TRIP_ENDS_SCHEMA,
     "station_docks": STATION_DOCKS_SCHEMA,
     "trips": TRIPS_SCHEMA,
@@ -185,3 +196,6 @@ class Tables:
 
     def station_docks(self) -> DataFrame:
         return self.read("station_docks")
+
+    def weather(self) -> DataFrame:
+        return self.read("weather")
