@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: words, held-out splits, staged tables and Arrow batches."""
+"""Helpers shared by the operators: held-out splits, staged tables and Arrow batches."""
 
 from __future__ import annotations
 
@@ -17,15 +17,6 @@ from spokeshare.session import checkpoint_root, scratch_path
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text: runs of bytes outside 0x20 and 0x09-0x0D, with A-Z in lower case.
-
-    UTF-8 never uses those bytes inside another character, so splitting bytes splits the text.
-    A null text has no words.
-    """
-    return text.encode("utf-8", "surrogatepass").translate(LOWER_ASCII).split() if text else []
-
-
 def remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id as text, modulo `modulus`; -1 for a null id, which no split holds out."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % modulus, F.lit(-1))
