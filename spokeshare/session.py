@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; fails when the session names none.
+    """The shared checkpoint folder; a local session without one gets a folder of its own.
 
-    Jobs that cut lineage or keep streaming state write there, because a machine-local folder
-    does not survive the loss of an executor on a cluster.
+    Jobs that write tables, cut lineage or keep streaming state write there. On a cluster the
+    session has to name it, because a machine-local folder does not survive the loss of an executor.
     """
     root = checkpoint_root(spark)
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spokeshare-"))
+        root = checkpoint_root(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
