@@ -1,11 +1,10 @@
-"""Near-duplicate embeddings: small-world graphs per shard, queried by every vector.
+"""Near-duplicate embeddings: every vector is compared with all others of its label.
 
 Only vectors with the same label are compared. Equal vectors are one, however many there are.
-The distinct vectors of a label are dealt into shards, each with a hierarchical navigable
-small-world graph, and every block of vectors queries every shard of its label with a beam. Part of
-each block is audited against all vectors of the shard. If the audit misses a link, the beam grows,
-in the end to the whole shard; a query whose beam holds nothing but links goes on to the whole
-shard at once. Links are confirmed in double precision.
+The distinct vectors of a label are dealt into shards and, apart from that, into blocks. Each block
+is compared with each shard as matrices, so every link is found from both of its ends. A search in
+a graph of neighbours would miss some links, and takes longer on shards of this size. Links are
+confirmed in double precision.
 """
 
 from __future__ import annotations
@@ -20,12 +19,10 @@ from pyspark.sql import functions as F
 from spokeshare.llm import vectors
 from spokeshare.llm.common import partitions_for, staged
 from spokeshare.llm.components import components
-from spokeshare.llm.hnsw import TOGETHER, Graph
 
 SHARD_VECTORS, QUERY_BLOCK = 8192, 2048
-#: Beams to try before the whole shard, which costs less than a much wider one would.
-BEAMS = (32,)
-AUDITED = 512
+#: Queries that are compared at a time.
+TOGETHER = 512
 #: Single precision may miss a similarity by this much; what lies within is decided in double precision.
 ROUNDING = 1e-5
 
@@ -36,46 +33,16 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / scale / np.linalg.norm(rows / scale, axis=1, keepdims=True)
 
 
-def candidates(graph: Graph, queries: np.ndarray, own: np.ndarray, beam: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row of the shard) that the beam finds, and the queries whose beam is too narrow."""
-    pairs, full = [], []
-    for first in range(0, len(queries), TOGETHER):
-        part = np.arange(first, min(len(queries), first + TOGETHER))
-        ids, near = graph.search(queries[part], beam, own=own[part])
-        hits, place = np.nonzero(near >= least)
-        pairs.append(np.stack([part[hits], ids[hits, place]]))
-        full.append(part[(near >= least).all(axis=1)])
-    return np.hstack(pairs), np.concatenate(full)
-
-
-def in_whole_shard(shard: np.ndarray, queries: np.ndarray, rows: np.ndarray, least: float) -> np.ndarray:
-    """The same pairs from all vectors of the shard."""
+def candidates(queries: np.ndarray, rows: np.ndarray, least: float) -> np.ndarray:
+    """All pairs (query, row) of at least this similarity in single precision."""
+    queries, rows = queries.astype(np.float32), rows.astype(np.float32)
     pairs = [np.empty((2, 0), np.int64)]
-    for first in range(0, len(rows), TOGETHER):
-        part = rows[first : first + TOGETHER]
-        q, row = np.nonzero(queries[part] @ shard.T >= least)
-        pairs.append(np.stack([part[q], row]))
+    for first in range(0, len(queries), TOGETHER):
+        q, row = np.nonzero(queries[first : first + TOGETHER] @ rows.T >= least)
+        pairs.append(np.stack([first + q, row]))
     return np.hstack(pairs)
 
 
-def links(graph: Graph, queries: np.ndarray, own: np.ndarray, similarity: float) -> np.ndarray:
-    """Pairs (query, row of the shard) of at least this cosine similarity, by widening beams.
-
-    `own` is the row of each query that is in the shard itself, else -1.
-    """
-    least, every = similarity - ROUNDING, np.arange(len(queries))
-    single = queries.astype(np.float32)
-    audited = every[:: max(1, len(every) // AUDITED)]
-    wanted = in_whole_shard(graph.vectors, single, audited, least)
-    for beam in BEAMS:
-        pairs, full = candidates(graph, single, own, beam, least)
-        pairs = np.hstack([pairs[:, ~np.isin(pairs[0], full)], in_whole_shard(graph.vectors, single, full, least)])
-        width = len(graph.vectors)
-        if np.isin(wanted[0] * width + wanted[1], pairs[0] * width + pairs[1]).all():
-            return pairs
-    return in_whole_shard(graph.vectors, single, every, least)
-
-
 def least_reached(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each node, the least id among the nodes that links a-b reach."""
     reached = ids.copy()
@@ -88,16 +55,14 @@ def least_reached(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
             return reached
 
 
-def linked_nodes(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, graph_links: np.ndarray, similarity: float) -> pd.DataFrame:
+def linked_nodes(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, similarity: float) -> pd.DataFrame:
     """Links between a block of queries and a shard, as one row for each node that has any.
 
     id; least: the least id that these links reach, so that the rows span the links' components;
     n: vectors linked with the node as a query, equal ones counted each.
     """
     queries, rows = unit(queries), unit(rows)
-    place = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
-    own = np.where(ids[place] == query_ids, place, -1)
-    q, row = links(Graph(rows.astype(np.float32), graph_links), queries, own, similarity)
+    q, row = candidates(queries, rows, similarity - ROUNDING)
     parts = range(0, len(q), 65_536)
     cosines = [(queries[q[i : i + 65_536]] * rows[row[i : i + 65_536]]).sum(axis=1) for i in parts]
     sure = (np.concatenate([*cosines, np.empty(0)]) >= similarity) & (query_ids[q] != ids[row])
@@ -122,23 +87,15 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFram
     # Few rows, and each much work: an explicit number of partitions, which Spark doesn't merge again.
     tasks = partitions_for(embeddings.sparkSession, distinct.count(), QUERY_BLOCK)
     in_shards = dealt.withColumn("shard", vectors.dealt(F.col("shards"), 1)).repartition(tasks, "label", "shard")
-    shards = vectors.packed(in_shards, "label", "shard", weight="copies")
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            graphs = [Graph(unit(vectors.unpacked(i, v)[1]).astype(np.float32)).links.tobytes() for i, v in zip(batch["ids"], batch["vectors"], strict=True)]
-            yield batch.assign(links=graphs)
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in shards.dtypes)
-    index = staged(shards.mapInPandas(build, f"{schema}, links binary"), "vector-graphs")
+    shards = staged(vectors.packed(in_shards, "label", "shard", weight="copies"), "vector-shards")
     asked = vectors.packed(dealt.withColumn("block", vectors.dealt(F.col("blocks"), 2)), "label", "block")
     asked = asked.select("label", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    pairs = asked.join(index, "label").select("query_ids", "queries", "ids", "vectors", "weights", "links").repartition(tasks)
+    pairs = asked.join(shards, "label").select("query_ids", "queries", "ids", "vectors", "weights").repartition(tasks)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for query_ids, queries, ids, rows, weights, graph_links in batch.itertuples(index=False):
-                yield linked_nodes(*vectors.unpacked(query_ids, queries), *vectors.unpacked(ids, rows), np.frombuffer(weights, np.int64), np.frombuffer(graph_links, np.int32), similarity)
+            for query_ids, queries, ids, rows, weights in batch.itertuples(index=False):
+                yield linked_nodes(*vectors.unpacked(query_ids, queries), *vectors.unpacked(ids, rows), np.frombuffer(weights, np.int64), similarity)
 
     found = staged(pairs.mapInPandas(search, "id long, least long, n long"), "vector-links")
     joined = components(found.select("id", "least"))

@@ -176,6 +176,21 @@ def test_near_duplicate_vectors(embeddings):
     assert near_vectors.near_duplicates(embeddings.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_rare_links_between_blocks_are_all_found(seed):
+    rng = np.random.default_rng(seed)
+    centres = rng.normal(size=(40, 32))
+    rows, queries = (centres[rng.integers(0, 40, n)] + rng.normal(scale=0.8, size=(n, 32)) for n in (4096, 2048))
+    queries[rng.choice(2048, 40, replace=False)] = rows[:40] + rng.normal(scale=0.05, size=(40, 32))
+    ids, query_ids = np.arange(4096), 10_000 + np.arange(2048)
+    q, row = np.nonzero(near_vectors.unit(queries) @ near_vectors.unit(rows).T >= 0.98)
+    there = near_vectors.linked_nodes(query_ids, queries, ids, rows, np.ones(4096, np.int64), 0.98)
+    back = near_vectors.linked_nodes(ids, rows, query_ids, queries, np.ones(2048, np.int64), 0.98)
+    assert len(q) >= 40
+    assert dict(there[there["n"] > 0][["id", "n"]].to_numpy().tolist()) == collections.Counter(query_ids[q].tolist())
+    assert dict(back[back["n"] > 0][["id", "n"]].to_numpy().tolist()) == collections.Counter(ids[row].tolist())
+
+
 def test_graph_finds_neighbours():
     vectors = near_vectors.unit(np.random.default_rng(1).normal(size=(1500, 12))).astype(np.float32)
     graph = hnsw.Graph(vectors)
