@@ -2,7 +2,7 @@
 
 Everything here is DataFrame expressions. Three patterns give the base findings: a value assigned
 to a word such as `token`, an access key id, and a long hexadecimal number. Two first-order Markov
-models of characters then judge the other long runs of letters and digits: one model of random
+models of characters then judge the other long runs of letters, digits or both: one model of random
 strings, trained on the values that the patterns found, and one of ordinary identifiers, trained
 on words of a bounded sample of documents. A run is reported when the sum of the log-likelihood
 ratios of its character pairs favours randomness by `EVIDENCE`.
@@ -20,9 +20,10 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 #: Whole runs only, which is what the shorter patterns AKIA[A-Z0-9]+ and [0-9a-f]+ give once short matches are dropped.
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-#: Runs of 20 or more characters with a letter and a digit: what the Markov models judge.
-RUN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
-ORDINARY = r"(?<![A-Za-z0-9_-])[A-Za-z][A-Za-z_-]{7,}+"
+#: Runs of 20 or more characters, whether or not they hold digits: what the Markov models judge.
+RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Samples of words, identifiers and paths. Shorter than the runs above, which must not vouch for themselves.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])/?+[A-Za-z][A-Za-z/_-]{7,17}+(?![A-Za-z0-9+/_=-])"
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": RUN}
 BASE = ("assign", "access", "hex")
 SHORTEST_VALUE = 6
