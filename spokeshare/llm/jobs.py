@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeshare.llm import bpe, language, lm, minhash, mixing, near_vectors, neighbours, quality, secrets, token_counts
+from spokeshare.llm import (
+    bpe,
+    divergence,
+    language,
+    lm,
+    minhash,
+    mixing,
+    near_vectors,
+    neighbours,
+    quality,
+    ranked_search,
+    repeats,
+    secrets,
+    token_counts,
+)
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -92,3 +106,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of equally labelled embeddings with a cosine of at least 0.98."""
     return near_vectors.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), similarity=0.98)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by the words they share."""
+    return ranked_search.best_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that passages of 200 bytes found elsewhere cover, and a digest of the rest."""
+    found = repeats.without_repeats(documents(spark, data_dir), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that mark each."""
+    return divergence.source_divergence(documents(spark, data_dir))
