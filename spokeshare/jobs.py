@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeshare.plans import (
     adoption,
+    choice,
     durations,
     economics,
     flows,
     forecast,
+    monitoring,
     quality,
     report,
+    rollout,
     scenarios,
+    uncertainty,
     utilization,
     weather,
 )
@@ -82,6 +86,11 @@ def fleet_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fleet_split(_t(spark, data_dir).bike_types())
 
 
+def utilization_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return monitoring.utilization_change_points(t.trips(), t.bike_types())
+
+
 # Economics
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
@@ -133,6 +142,11 @@ def seasonal_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.seasonal_demand_forecast(t.trips(), _priced(t))
 
 
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return forecast.station_demand_forecast(t.trips(), t.stations(), t.weather())
+
+
 def weather_adjusted_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return weather.weather_adjusted_utilization(t.trips(), t.bike_types(), t.weather())
@@ -211,6 +225,11 @@ def charging_station_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption.charging_station_load(t.trips(), t.stations())
 
 
+def ebike_choice_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return choice.ebike_choice_drivers(t.trips(), t.stations(), t.bike_types())
+
+
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return adoption.approx_active_stations(t.trips(), t.stations())
@@ -287,6 +306,16 @@ def budget_split_optimizer(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.budget_split_optimizer(*a)
 
 
+def scenario_profit_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, a = _plan_args(spark, data_dir)
+    return uncertainty.scenario_profit_uncertainty(*a)
+
+
+def rollout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return rollout.rollout_schedule(_priced(t), t.scenarios(), t.allocations())
+
+
 def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     _, a = _plan_args(spark, data_dir)
     return report.recommendation_summary(*a)

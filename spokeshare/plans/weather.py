@@ -1,19 +1,8 @@
-"""Utilization per bike type adjusted for the day's riding conditions.
+"""Utilization per bike type adjusted for weather.
 
-A date's total trips over all bike types, against the mean total of the dates that share its
-calendar month and its weekday-or-weekend class, is its relative demand. Dates with the same
-weather (rain, temperature band, strong wind) share a condition factor: the mean relative demand
-under that weather. Dividing each type's trips on a date by that factor estimates what the type
-would have carried under the usual conditions of that season and day class; averaging those over
-the type's active dates gives the adjusted utilization. Days whose factor falls below
-``depressed_below`` count as depressed, and each type's share of trips on such days against
-normal days shows which type holds up in bad weather.
-
-Readings that are missing form classes of their own. Without any observations a date's relative
-demand itself is its factor.
-
-The work is one pass over the trips, reduced by partial aggregation to one row per
-(date, bike type) before anything is joined.
+The trips cover part of a year, so their average reflects the weather of those months. Each type's
+daily trips are regressed on the day's temperature, rain and wind, and the fit is averaged over all
+dates with weather observations, a full year. Trips are first reduced to one row per date and type.
 """
 
 from __future__ import annotations
@@ -21,103 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeshare.functions.rounding import pct, ratio_half_up, round_half_up, safe_div
-from spokeshare.plans.utilization import daily_type_counts
-
-#: Where rain, warmth and wind change class.
-WET_MM, COLD_C, HOT_C, STRONG_WIND_KMH = 1.0, 10.0, 25.0, 40.0
+from spokeshare.functions.rounding import safe_div
+from spokeshare.operators.regression import linear_fit, product_sums
+from spokeshare.plans.utilization import daily_type_counts, type_rates
+from spokeshare.session import staged
 
-
-def daily_condition_factor(daily: DataFrame) -> DataFrame:
-    """Per date: total trips, the expected total for its month and day class, and their ratio.
-
-    ``daily`` is the ``(bike_type, trip_date) -> trips`` aggregate; the undated row is skipped.
-    """
-    totals = (
-        daily.where(F.col("trip_date").isNotNull())
-        .groupBy("trip_date")
-        .agg(F.sum("trips").alias("day_trips"))
-        .withColumns(
-            {
-                "month": F.trunc("trip_date", "month"),
-                "weekend": F.dayofweek("trip_date").isin(1, 7),
-            }
-        )
-    )
-    expected = totals.groupBy("month", "weekend").agg(F.avg("day_trips").alias("expected_trips"))
-    return totals.join(expected, ["month", "weekend"]).select(
-        "trip_date",
-        "day_trips",
-        "expected_trips",
-        safe_div(F.col("day_trips").cast("double"), F.col("expected_trips")).alias("factor"),
-    )
+#: Rain from which a day counts as wet.
+WET_MM = 1.0
+CONDITIONS = ("temperature", "wet", "wind")
 
 
-def shared_by_weather(factor: DataFrame, observations: DataFrame) -> DataFrame:
-    """Replace each date's factor by the mean over the dates with the same kind of weather.
+def conditions(days: DataFrame, weather: DataFrame) -> DataFrame:
+    """`days` (column day) with the day's temperature, wetness (0 or 1) and wind.
 
-    ``observations`` has one row per date at most: obs_date, precip_mm, mean_temp_c, max_wind_kmh.
+    A reading that is missing takes the mean of the days that have it, or 0 if none has.
     """
-    kinds = observations.select(
-        F.col("obs_date").alias("trip_date"),
-        (F.col("precip_mm") >= WET_MM).alias("wet"),
-        F.when(F.col("mean_temp_c") < COLD_C, "cold").when(F.col("mean_temp_c") < HOT_C, "mild").when(F.col("mean_temp_c") >= HOT_C, "hot").alias("warmth"),
-        (F.col("max_wind_kmh") >= STRONG_WIND_KMH).alias("windy"),
-    )
-    same = Window.partitionBy("wet", "warmth", "windy")
-    return factor.join(kinds, "trip_date", "left").withColumn("factor", F.avg("factor").over(same)).drop("wet", "warmth", "windy")
+    readings = {"temperature": F.col("mean_temp_c"), "wet": (F.col("precip_mm") >= WET_MM).cast("double"), "wind": F.col("max_wind_kmh")}
+    seen = days.join(weather.withColumnRenamed("obs_date", "day"), "day", "left")
+    mean = {name: F.avg(value).over(Window.partitionBy()) for name, value in readings.items()}
+    return seen.select(*days.columns, *(F.coalesce(value, mean[name], F.lit(0.0)).alias(name) for name, value in readings.items()))
 
 
-def weather_adjusted_utilization(
-    trips: DataFrame,
-    bike_types: DataFrame,
-    observations: DataFrame | None = None,
-    depressed_below: float = 0.8,
-) -> DataFrame:
-    """One row per bike type present in trips and bike_types: observed and adjusted utilization.
+def weather_adjusted_utilization(trips: DataFrame, bike_types: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each type's trips per bike and day as observed, and as expected over a year's weather.
 
-    ``trips_per_bike_per_day`` is the active-day rate (all of a type's trips over its fleet and
-    its ridden dates). Trips without a start time have no date to read conditions from and
-    enter the adjusted total unchanged.
+    Dates between the first and the last start count as observed, those without a trip too. Weather
+    beyond what these dates saw counts as the nearest seen, and no date is expected below zero. A
+    type without trips has 0, one without bikes NULL.
     """
-    daily = daily_type_counts(trips)
-    factor = daily_condition_factor(daily)
-    if observations is not None:
-        factor = shared_by_weather(factor, observations)
-    depressed = F.coalesce(F.col("factor") < F.lit(depressed_below), F.lit(False))
-    dated = F.col("trip_date").isNotNull()
-    per_day = daily.join(factor, "trip_date", "left").withColumn(
-        "adjusted", F.col("trips") / F.coalesce(F.col("factor"), F.lit(1.0))
-    )
-    day_class = factor.agg(
-        F.sum(F.when(depressed, F.col("day_trips")).otherwise(0)).alias("all_depressed_trips"),
-        F.sum(F.when(~depressed, F.col("day_trips")).otherwise(0)).alias("all_normal_trips"),
-        F.count_if(depressed).alias("depressed_days"),
-    )
-    per_type = per_day.groupBy("bike_type").agg(
-        F.sum("trips").alias("total_trips"),
-        F.count("trip_date").alias("active_days"),
-        F.sum("adjusted").alias("adjusted_trips"),
-        F.sum(F.when(depressed, F.col("trips")).otherwise(0)).alias("depressed_trips"),
-        F.sum(F.when(dated & ~depressed, F.col("trips")).otherwise(0)).alias("normal_trips"),
-    )
-    j = per_type.join(bike_types.select("bike_type", "fleet_size"), "bike_type").crossJoin(day_class)
-    per_bike_day = F.col("fleet_size") * F.col("active_days")
-    observed = ratio_half_up("total_trips", per_bike_day, 2)
-    adjusted = round_half_up(safe_div(F.col("adjusted_trips"), per_bike_day), 2)
-    return j.select(
+    daily = staged(daily_type_counts(trips).where("trip_date is not null"), "daily-trips")
+    period = daily.agg(F.min("trip_date").alias("first"), F.max("trip_date").alias("last"))
+    days = period.select(F.explode(F.sequence("first", "last")).alias("day"))
+    seen = conditions(days, weather)
+    listed = bike_types.select("bike_type").join(seen)
+    counts = daily.select("bike_type", F.col("trip_date").alias("day"), "trips")
+    rows = listed.join(counts, ["bike_type", "day"], "left").fillna(0, "trips")
+    fits = [(r["bike_type"], linear_fit(r, CONDITIONS)) for r in product_sums(rows, CONDITIONS, "trips", by=["bike_type"]).collect()]
+    slopes = daily.sparkSession.createDataFrame([(t, f.mean, f.centres, f.slopes) for t, f in fits], "bike_type string, mean double, centres array<double>, slopes array<double>")
+    limits = seen.agg(*(f(c).alias(f"{name}_{c}") for c in CONDITIONS for name, f in (("least", F.min), ("most", F.max))))
+    year = conditions(weather.select(F.col("obs_date").alias("day")), weather).join(limits)
+    expected = F.col("mean")
+    for k, c in enumerate(CONDITIONS):
+        expected += F.col("slopes")[k] * (F.greatest(F.least(F.col(c), F.col(f"most_{c}")), F.col(f"least_{c}")) - F.col("centres")[k])
+    adjusted = slopes.join(year, how="left").groupBy("bike_type").agg(F.avg(F.when(expected > 0, expected).when(expected <= 0, 0.0)).alias("expected"), F.max("mean").alias("mean"))
+    return type_rates(trips, bike_types).join(adjusted, "bike_type", "left").select(
         "bike_type",
-        "fleet_size",
-        F.col("total_trips").cast("long").alias("total_trips"),
-        F.col("active_days").cast("long").alias("active_days"),
-        observed.alias("trips_per_bike_per_day"),
-        adjusted.alias("adjusted_trips_per_bike_per_day"),
-        round_half_up(F.col("adjusted_trips"), 1).alias("adjusted_trips"),
-        "depressed_days",
-        round_half_up(pct("depressed_trips", "all_depressed_trips"), 2).alias(
-            "share_on_depressed_days_pct"
-        ),
-        round_half_up(pct("normal_trips", "all_normal_trips"), 2).alias(
-            "share_on_normal_days_pct"
-        ),
+        F.col("u").alias("trips_per_bike_per_day"),
+        safe_div(F.coalesce("expected", "mean", F.lit(0.0)), F.col("fleet_size")).alias("adjusted_trips_per_bike_per_day"),
     )

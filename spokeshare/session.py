@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "spokeshare"):
@@ -59,6 +59,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(require_checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a small aggregate once to the shared checkpoint folder and read it back.
+
+    Steps that use it several times then read the trips once, and a lost executor costs its running
+    tasks only.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """The folder that holds a job's tables for one input folder, the same on every run."""
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]

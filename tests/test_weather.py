@@ -1,86 +1,54 @@
-"""Weather-adjusted utilization against a direct computation over a handful of trips."""
+"""Weather-adjusted utilization: planted effects, missing readings, types without trips or bikes."""
 
 import datetime as dt
-from collections import defaultdict
 
 import pytest
 
 from spokeshare.plans import weather
+from spokeshare.sources.tables import WEATHER_SCHEMA
 from tests import fixtures as fx
 
-T = dt.datetime
-
-
-def _rows():
-    # Weekdays 2-4 June 2025 (the 4th is a poor day), one Saturday, a trip without a start time
-    # and a type that has no fleet row.
-    per_day = {
-        (T(2025, 6, 2, 8), "classic"): 10, (T(2025, 6, 3, 8), "classic"): 10,
-        (T(2025, 6, 4, 8), "classic"): 2, (T(2025, 6, 7, 8), "classic"): 4,
-        (T(2025, 6, 2, 9), "electric"): 5, (T(2025, 6, 3, 9), "electric"): 5,
-        (T(2025, 6, 4, 9), "electric"): 3, (T(2025, 6, 7, 9), "electric"): 4,
-        (T(2025, 6, 2, 10), "cargo"): 1,
-    }
-    rows = [(start, 10.0, 1, bike, "Casual") for (start, bike), n in per_day.items() for _ in range(n)]
-    rows.append((None, 10.0, 1, "classic", "Member"))
-    return rows
-
-
-def _brute(rows, fleet, depressed_below=0.8):
-    day_trips = defaultdict(int)
-    for start, _, _, bike, _ in rows:
-        if start is not None:
-            day_trips[start.date()] += 1
-    classes = defaultdict(list)
-    for d, n in day_trips.items():
-        classes[(d.replace(day=1), d.isoweekday() >= 6)].append(n)
-    factor = {d: n / (sum(classes[(d.replace(day=1), d.isoweekday() >= 6)])
-                      / len(classes[(d.replace(day=1), d.isoweekday() >= 6)]))
-              for d, n in day_trips.items()}
-    depressed = {d for d, f in factor.items() if f < depressed_below}
-    all_dep = sum(n for d, n in day_trips.items() if d in depressed)
-    all_norm = sum(n for d, n in day_trips.items() if d not in depressed)
-    out = {}
-    for bike, size in fleet.items():
-        mine = [r for r in rows if r[3] == bike]
-        dates = {r[0].date() for r in mine if r[0] is not None}
-        adjusted = sum(1 / factor[r[0].date()] if r[0] is not None else 1.0 for r in mine)
-        dep = sum(1 for r in mine if r[0] is not None and r[0].date() in depressed)
-        norm = sum(1 for r in mine if r[0] is not None and r[0].date() not in depressed)
-        out[bike] = dict(
-            total_trips=len(mine), active_days=len(dates),
-            trips_per_bike_per_day=len(mine) / (size * len(dates)),
-            adjusted_trips_per_bike_per_day=adjusted / (size * len(dates)),
-            adjusted_trips=adjusted, depressed_days=len(depressed),
-            share_on_depressed_days_pct=100.0 * dep / all_dep if all_dep else None,
-            share_on_normal_days_pct=100.0 * norm / all_norm if all_norm else None,
-        )
-    return out
-
-
-def test_matches_direct_computation(spark):
-    rows = _rows()
-    got = {r.bike_type: r.asDict() for r in
-           weather.weather_adjusted_utilization(fx.trips(spark, rows), fx.bike_types(spark, 4, 2)).collect()}
-    want = _brute(rows, {"classic": 4, "electric": 2})
-    assert set(got) == set(want)
-    for bike, w in want.items():
-        g = got[bike]
-        assert g["fleet_size"] == {"classic": 4, "electric": 2}[bike]
-        for k in ("total_trips", "active_days", "depressed_days"):
-            assert g[k] == w[k], (bike, k)
-        assert g["trips_per_bike_per_day"] == pytest.approx(w["trips_per_bike_per_day"], abs=0.005)
-        assert g["adjusted_trips_per_bike_per_day"] == pytest.approx(w["adjusted_trips_per_bike_per_day"], abs=0.005)
-        assert g["adjusted_trips"] == pytest.approx(w["adjusted_trips"], abs=0.0501)
-        assert g["share_on_depressed_days_pct"] == pytest.approx(w["share_on_depressed_days_pct"], abs=0.005)
-        assert g["share_on_normal_days_pct"] == pytest.approx(w["share_on_normal_days_pct"], abs=0.005)
-    assert got["classic"]["depressed_days"] == 1
-
-
-def test_flat_demand_needs_no_adjustment(spark):
-    rows = [(T(2025, 6, d, 8), 10.0, 1, bike, "Casual")
-            for d in (2, 3, 4) for bike in ("classic", "electric") for _ in range(3)]
-    got = weather.weather_adjusted_utilization(fx.trips(spark, rows), fx.bike_types(spark, 3, 3)).collect()
-    for r in got:
-        assert r.adjusted_trips_per_bike_per_day == r.trips_per_bike_per_day == 1.0
-        assert r.depressed_days == 0 and r.share_on_depressed_days_pct is None
+FIRST = dt.date(2025, 6, 1)
+
+
+def observations(spark, days, reading):
+    return spark.createDataFrame([(FIRST + dt.timedelta(d), *reading(d)) for d in days], WEATHER_SCHEMA)
+
+
+def trips(spark, per_day):
+    """`per_day[type][d]` trips on the d-th date."""
+    start = dt.datetime.combine(FIRST, dt.time(9))
+    return fx.trips(spark, [(start + dt.timedelta(d), 10.0, 1, t, "Casual") for t, days in per_day.items() for d, n in enumerate(days) for _ in range(n)])
+
+
+def adjusted(spark, per_day, observed, fleet=(10, 5)):
+    rows = weather.weather_adjusted_utilization(trips(spark, per_day), fx.bike_types(spark, *fleet), observed).collect()
+    return {r.bike_type: r.adjusted_trips_per_bike_per_day for r in rows}
+
+
+def test_a_year_has_its_own_share_of_warm_days(spark):
+    # 20 trips at 20 degrees and 10 at 10; the trips saw as many of either, the year has 3 cold of 4.
+    warm = [d % 2 == 0 for d in range(20)]
+    observed = observations(spark, range(60), lambda d: (20.0 if d < 20 and warm[d] or d >= 50 else 10.0, 0.0, 10.0))
+    found = adjusted(spark, {"classic": [20 if w else 10 for w in warm], "electric": [5] * 20}, observed)
+    assert found["classic"] == pytest.approx((20 * 20 + 10 * 40) / 60 / 10, rel=0.01)
+    assert found["electric"] == pytest.approx(1.0, abs=1e-12)
+
+
+def test_flat_demand_needs_no_adjustment_whatever_the_weather(spark):
+    flat = {"classic": [3] * 12, "electric": [2] * 12}
+    for reading in (lambda d: (d * 2.0, d % 3.0, 50.0 - d), lambda d: (None, None, None), lambda d: (None if d % 2 else 5.0, 4.0, None)):
+        assert adjusted(spark, flat, observations(spark, range(3, 40), reading)) == pytest.approx({"classic": 0.3, "electric": 0.4}, abs=1e-9)
+    assert adjusted(spark, flat, observations(spark, [], None)) == pytest.approx({"classic": 0.3, "electric": 0.4}, abs=1e-9)
+
+
+def test_types_without_trips_or_bikes(spark):
+    observed = observations(spark, range(5), lambda d: (10.0, 0.0, 10.0))
+    assert adjusted(spark, {"classic": [1, 0, 2]}, observed, fleet=(0, 5)) == {"classic": None, "electric": 0.0}
+    assert adjusted(spark, {}, observed) == {"classic": 0.0, "electric": 0.0}
+
+
+def test_no_date_is_expected_below_zero(spark):
+    observed = observations(spark, range(40), lambda d: (float(d % 20), 0.0, 0.0))
+    found = adjusted(spark, {"classic": [max(0, d % 20 - 10) for d in range(40)]}, observed)
+    assert found["classic"] >= sum(max(0, d - 10) for d in range(20)) / 20 / 10 * 0.95
