@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeshare.plans import (
     adoption,
+    bikes,
     choice,
     durations,
     economics,
     flows,
     forecast,
+    matching,
     monitoring,
     quality,
     report,
@@ -230,6 +232,11 @@ def ebike_choice_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return choice.ebike_choice_drivers(t.trips(), t.stations(), t.bike_types())
 
 
+def matched_charging_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return matching.matched_charging_effect(t.trips(), t.stations(), t.bike_types())
+
+
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return adoption.approx_active_stations(t.trips(), t.stations())
@@ -260,6 +267,15 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return durations.approx_duration_percentiles(_t(spark, data_dir).trips())
 
 
+def duration_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a summary of durations per start date and bike type; returns percentiles of trailing 28 dates."""
+    out = output_dir(spark, data_dir, "duration-sketches")
+    summaries = durations.daily_duration_sketches(_t(spark, data_dir).trips())
+    summaries.write.mode("overwrite").parquet(out)
+    written = spark.read.schema(summaries.schema).parquet(out)
+    return durations.durations_in_ranges(written, durations.trailing_ranges(written)).drop("from_date")
+
+
 # Scenarios
 def _plan_args(spark: SparkSession, data_dir: str):
     t = _t(spark, data_dir)
@@ -414,3 +430,19 @@ def ebike_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def charging_rollout_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return flows.charging_rollout_plan(t.trips(), t.stations(), scenario_comparison(spark, data_dir))
+
+
+# Single bikes
+def observed_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return bikes.observed_fleet(t.trips(), t.trip_bikes(), t.bike_types())
+
+
+def idle_bike_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return bikes.idle_bike_report(t.trips(), t.trip_bikes(), t.trip_ends())
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return bikes.bike_relocations(t.trips(), t.trip_bikes(), t.trip_ends(), t.stations())

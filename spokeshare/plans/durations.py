@@ -3,6 +3,9 @@
 Exact percentiles go through :func:`spokeshare.operators.percentiles.exact_percentiles`, which
 keeps per-task memory bounded however large one bike type's group is. The approximate variant
 uses Spark's Greenwald-Khanna ``percentile_approx`` in a single partial-aggregating pass.
+
+For percentiles of any range of dates, each day's durations are kept as a small KLL sketch per bike
+type. Sketches of several days merge into one, so a range never needs the trips again.
 """
 
 from __future__ import annotations
@@ -10,8 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeshare.functions.calendar import trip_date
 from spokeshare.functions.rounding import pct, round_half_even, round_half_up
+from spokeshare.functions.text import normalize_bike_type
 from spokeshare.operators.percentiles import exact_percentiles
+from spokeshare.plans.quality import dedupe_trips
+
+#: Size of a duration sketch: ranks are off by about 0.3 % of the trips, and small days are exact.
+SKETCH_SIZE = 1024
 
 
 def duration_distribution(trips: DataFrame) -> DataFrame:
@@ -108,3 +117,34 @@ def duration_bands(trips: DataFrame, bounds=DURATION_BANDS) -> DataFrame:
     )
     type_trips = F.sum("trips").over(Window.partitionBy("bike_type"))
     return counts.select("bike_type", "band", "trips", pct("trips", type_trips).alias("share_pct"))
+
+
+def daily_duration_sketches(trips: DataFrame) -> DataFrame:
+    """One summary per start date and bike type: day, bike_type, trips, sketch."""
+    timed = dedupe_trips(trips).where("trip_start_time is not null and trip_duration_min is not null")
+    return timed.groupBy(trip_date().alias("day"), normalize_bike_type("bike_type").alias("bike_type")).agg(
+        F.count("*").alias("trips"), F.kll_sketch_agg_double("trip_duration_min", SKETCH_SIZE).alias("sketch")
+    )
+
+
+def durations_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Trips and percentiles of duration per bike type within date ranges, from the summaries alone.
+
+    `ranges` holds from_date and to_date, both included; they may overlap. A type without trips in a
+    range has no row.
+    """
+    days = ranges.distinct().select("from_date", "to_date", F.explode(F.sequence("from_date", "to_date")).alias("day"))
+    merged = days.join(sketches, "day").groupBy("from_date", "to_date", "bike_type").agg(
+        F.sum("trips").alias("trips"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    )
+    ranks = {"p50_duration": 0.5, "p90_duration": 0.9, "p95_duration": 0.95}
+    return merged.select(
+        "from_date", "to_date", "bike_type", "trips", *(F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in ranks.items())
+    )
+
+
+def trailing_ranges(sketches: DataFrame, days: int = 28) -> DataFrame:
+    """The range of `days` dates that ends on each date from the first to the last summary."""
+    period = sketches.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    ends = period.select(F.explode(F.sequence("first", "last")).alias("to_date"))
+    return ends.select(F.date_sub("to_date", days - 1).alias("from_date"), "to_date")

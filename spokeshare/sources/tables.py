@@ -106,6 +106,10 @@ TRIP_ENDS_SCHEMA = StructType(
     [StructField("trip_id", LongType()), StructField("end_station_id", LongType())]
 )
 
+TRIP_BIKES_SCHEMA = StructType(
+    [StructField("trip_id", LongType()), StructField("bike_id", LongType())]
+)
+
 STATION_DOCKS_SCHEMA = StructType(
     [StructField("station_id", LongType()), StructField("dock_count", IntegerType())]
 )
@@ -122,6 +126,7 @@ WEATHER_SCHEMA = StructType(
 SCHEMAS: dict[str, StructType] = {
     "weather": WEATHER_SCHEMA,
     "trip_ends": TRIP_ENDS_SCHEMA,
+    "trip_bikes": TRIP_BIKES_SCHEMA,
     "station_docks": STATION_DOCKS_SCHEMA,
     "trips": TRIPS_SCHEMA,
     "stations": STATIONS_SCHEMA,
@@ -194,6 +199,9 @@ class Tables:
     def trip_ends(self) -> DataFrame:
         return self.read("trip_ends")
 
+    def trip_bikes(self) -> DataFrame:
+        return self.read("trip_bikes")
+
     def station_docks(self) -> DataFrame:
         return self.read("station_docks")
 

@@ -9,7 +9,7 @@ from spokeshare import jobs
 from spokeshare.plans.oracle import oracle_queries
 
 TABLES = ("trips", "stations", "bike_types", "scenarios", "allocations", "sensitivity_cases", "alert_rules",
-          "trip_ends", "station_docks", "weather")
+          "trip_ends", "trip_bikes", "station_docks", "weather")
 
 
 def _norm(rows):
