@@ -340,7 +340,7 @@ def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return report.chart_series(
-        t.trips(), t.stations(), t.bike_types(), t.scenarios(), t.allocations()
+        t.trips(), t.stations(), _priced(t), t.scenarios(), t.allocations()
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spokeshare.functions.text import label_prefix
 from spokeshare.plans import adoption, durations, economics, scenarios, utilization
+from spokeshare.plans.quality import require_single_baseline
 from spokeshare.sources.csv import write_csv
 from spokeshare.sources.tables import Tables
 
@@ -159,12 +160,13 @@ def _write_all(
 def script_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Compute the six report tables and write each as a folder of headed CSV under ``out_dir``.
 
-    Every input is resolved before the first write, so a missing input fails without partial
-    outputs. Returns one row per output with its row count.
+    Every input is resolved before the first write, so a missing input, or assumptions without a
+    single baseline type, fail without partial outputs. Returns one row per output with its row count.
     """
     t = Tables(spark, data_dir)
     for name in REPORT_INPUTS:
         t.read(name).schema  # resolves the file now: a missing input raises before any write
+    require_single_baseline(t.bike_types())
     outputs = _script_outputs(t)
 
     def write(df: DataFrame, name: str) -> None:
@@ -174,8 +176,12 @@ def script_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
 
 def register_input_views(spark: SparkSession, data_dir: str) -> None:
-    """Expose the typed inputs as temporary views named after the tables, for ``spark.sql``."""
+    """Expose the typed inputs as temporary views named after the tables, for ``spark.sql``.
+
+    The assumptions have to name a single baseline type.
+    """
     t = Tables(spark, data_dir)
+    require_single_baseline(t.bike_types())
     for name in REPORT_INPUTS:
         t.read(name).createOrReplaceTempView(name)
 

@@ -109,6 +109,23 @@ def test_baseline_must_be_single(spark, baselines):
         quality.require_single_baseline(types)
 
 
+@pytest.mark.parametrize("baselines", [0, 2])
+def test_reports_stop_without_a_single_baseline(spark, sf001, tmp_path, baselines):
+    from spokeshare.plans import report
+
+    for name in report.REPORT_INPUTS:
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name == "bike_types":
+            table = table.withColumn("is_baseline", F.col("bike_type") != "cargo" if baselines else F.lit(False))
+        table.limit(50).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    for job in (report.script_report_job, report.sql_report_job, report.ordered_sql_report):
+        with pytest.raises(quality.AssumptionError):
+            job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    with pytest.raises(quality.AssumptionError):
+        jobs.chart_series(spark, f"{tmp_path}/in")
+    assert not (tmp_path / "out").exists()
+
+
 def test_percentiles_read_the_trips_once(spark, sf001):
     plan = durations.duration_distribution(spark.read.parquet(f"{sf001}/trips.parquet"))
     plan.collect()
