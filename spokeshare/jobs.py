@@ -18,6 +18,7 @@ from spokeshare.plans import (
     economics,
     flows,
     forecast,
+    lost_demand,
     matching,
     monitoring,
     quality,
@@ -446,3 +447,8 @@ def idle_bike_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return bikes.bike_relocations(t.trips(), t.trip_bikes(), t.trip_ends(), t.stations())
+
+
+def lost_demand_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return lost_demand.lost_demand_by_station(t.trips(), t.trip_ends(), t.trip_bikes(), t.stations())

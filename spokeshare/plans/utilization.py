@@ -79,18 +79,26 @@ def type_rates(trips: DataFrame, bike_types: DataFrame, day_basis: str = "elapse
     """
     if day_basis not in DAY_BASES:
         raise ValueError(f"day_basis must be one of {DAY_BASES}")
-    daily = daily_type_counts(trips)
-    totals = type_totals(daily)
-    rows = bike_types.join(totals, "bike_type", "left").withColumn(
-        "total_trips", F.coalesce("total_trips", F.lit(0)).cast("long")
-    )
-    if day_basis == "active_per_type":
-        rows = rows.withColumn("days", F.coalesce("active_days", F.lit(0)).cast("long"))
-    else:
-        period = period_from_daily(daily)
-        days_col = "elapsed_days" if day_basis == "elapsed" else "active_dates"
-        rows = rows.crossJoin(period.select(F.col(days_col).alias("days")))
-    return rows.drop("active_days").withColumn(
+    # Days of the whole period come from the types' own, unlisted types included, so that the trips
+    # are read once.
+    totals = daily_type_counts(trips).groupBy("bike_type").agg(
+        F.sum("trips").alias("total_trips"),
+        F.count("trip_date").alias("active_days"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        F.collect_set("trip_date").alias("dates"),
+    )
+    whole = Window.partitionBy()
+    days = {
+        "elapsed": elapsed_days(F.min("first_start").over(whole), F.max("last_start").over(whole)),
+        "active_global": F.size(F.array_distinct(F.flatten(F.collect_list("dates").over(whole)))),
+        "active_per_type": F.coalesce("active_days", F.lit(0)),
+    }
+    every = bike_types.withColumn("listed", F.lit(True)).join(totals, "bike_type", "full")
+    rows = every.withColumn("days", days[day_basis].cast("long")).where("listed").select(
+        *bike_types.columns, F.coalesce("total_trips", F.lit(0)).cast("long").alias("total_trips"), "days"
+    )
+    return rows.withColumn(
         "u", safe_div(safe_div(F.col("total_trips"), F.col("fleet_size")), F.col("days"))
     )
 

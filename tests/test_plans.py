@@ -41,3 +41,11 @@ def test_hourly_station_join_sees_aggregated_trips(spark, sf001):
     plan = jobs.hourly_ebike_share_by_area(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate [start_station_id" in plan[join_at:]
+
+
+@pytest.mark.parametrize("name", ["utilization_elapsed", "unit_economics", "scenario_comparison", "scenario_ranking"])
+def test_rates_read_the_trips_once(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "trips.parquet" in line for line in final.splitlines()) == 1
