@@ -145,7 +145,8 @@ def summary(documents: DataFrame) -> DataFrame:
 def redacted(documents: DataFrame) -> DataFrame:
     """The documents with every secret replaced by a mark; n_chars follows the new text.
 
-    Spans that overlap are replaced together. Needs distinct doc_ids; other columns stay.
+    Spans that overlap are replaced together; other columns stay. Every row is redacted by its own
+    text, whatever its doc_id: null and repeated ones too.
     """
     # Spans in order of start, joined where one begins before the last has ended.
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
@@ -156,7 +157,10 @@ def redacted(documents: DataFrame) -> DataFrame:
         wider = F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end")))
         return F.when(F.size(done) == 0, own).when(s["start"] < last["end"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), wider)).otherwise(F.concat(done, own))
 
-    found = summary(documents).where(F.size("found") > 0).select("doc_id", F.aggregate("found", empty, joined).alias("spans"))
+    # Rows that agree in id and text have the same spans, so one of them is enough.
+    own = documents.select(F.struct("doc_id", F.xxhash64("text").alias("copy")).alias("doc_id"), "text")
+    secret = summary(own).where(F.size("found") > 0).dropDuplicates(["doc_id"])
+    found = staged(secret.select(F.col("doc_id.doc_id").alias("id"), "doc_id.copy", F.aggregate("found", empty, joined).alias("spans")), "secret-spans")
     # Column references, not names: the documents may have columns of any name.
     text, spans = documents["text"], found["spans"]
 
@@ -167,5 +171,5 @@ def redacted(documents: DataFrame) -> DataFrame:
     tail = F.substring(text, (F.element_at(spans, -1)["end"] + 1).cast("int"), F.length(text))
     clean = F.concat(F.array_join(F.transform(spans, before), ""), tail)
     changed = {"text": clean, "n_chars": F.length(clean).cast("long")}
-    both = documents.join(found, documents["doc_id"] == found["doc_id"], "left")
+    both = documents.join(found, documents["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(text) == found["copy"]), "left")
     return both.select([F.when(spans.isNull(), documents[c]).otherwise(changed[c]).alias(c) if c in changed else documents[c] for c in documents.columns])
