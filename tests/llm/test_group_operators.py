@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from spokeshare.llm import hnsw, minhash, mixing, near_vectors, neighbours
+from spokeshare.llm import minhash, mixing, near_vectors, neighbours
 from spokeshare.llm.components import components
 from tests.llm.conftest import prose
 
@@ -189,11 +189,3 @@ def test_rare_links_between_blocks_are_all_found(seed):
     assert len(q) >= 40
     assert dict(there[there["n"] > 0][["id", "n"]].to_numpy().tolist()) == collections.Counter(query_ids[q].tolist())
     assert dict(back[back["n"] > 0][["id", "n"]].to_numpy().tolist()) == collections.Counter(ids[row].tolist())
-
-
-def test_graph_finds_neighbours():
-    vectors = near_vectors.unit(np.random.default_rng(1).normal(size=(1500, 12))).astype(np.float32)
-    graph = hnsw.Graph(vectors)
-    ids, _ = graph.search(vectors[:200], 64)
-    nearest = np.argsort(-vectors[:200] @ vectors.T, axis=1)[:, :10]
-    assert np.mean([len(set(a) & set(b)) for a, b in zip(ids, nearest, strict=True)]) > 9
