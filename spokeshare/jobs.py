@@ -452,3 +452,8 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_demand_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return lost_demand.lost_demand_by_station(t.trips(), t.trip_ends(), t.trip_bikes(), t.stations())
+
+
+def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return flows.station_communities(t.trips(), t.trip_ends(), t.stations())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeshare.functions.calendar import trip_date
 from spokeshare.functions.text import normalize_bike_type
+from spokeshare.operators.communities import communities
 from spokeshare.operators.percentiles import exact_percentiles
 from spokeshare.plans.quality import dedupe_trips
 
@@ -153,3 +154,27 @@ def charging_rollout_plan(trips: DataFrame, stations: DataFrame, comparison: Dat
     left = F.col("n") - F.sum("whole").over(scenario)
     extra = F.when(F.row_number().over(scenario.orderBy(F.desc("rest"), "station_id")) <= left, 1).otherwise(0)
     return shares.select("scenario_id", "station_id", "ward", "ebike_trips", (F.col("whole") + extra).cast("long").alias("docks")).where("docks > 0")
+
+
+def station_communities(trips: DataFrame, trip_ends: DataFrame, stations: DataFrame) -> DataFrame:
+    """Areas within which people mostly ride: stations grouped by the trips between them.
+
+    One row per known station with a trip to or from another one: its area (named by the lowest
+    station in it), its trips, and those that stay in the area. The grouping works on one row per pair
+    of stations, whatever the number of trips.
+    """
+    versions = dedupe_trips(trips.select("trip_id", "received_at", "start_station_id"))
+    rides = versions.join(trip_ends.select("trip_id", "end_station_id").distinct(), "trip_id")
+    ends = F.array_sort(F.array("start_station_id", "end_station_id"))
+    pairs = (
+        rides.where(F.col("start_station_id") != F.col("end_station_id"))
+        .groupBy(ends[0].alias("a"), ends[1].alias("b"))
+        .agg(F.count("*").alias("weight"))
+    )
+    known = stations.select("station_id")
+    pairs = pairs.join(known, F.col("a") == F.col("station_id"), "left_semi")
+    pairs = pairs.join(known, F.col("b") == F.col("station_id"), "left_semi")
+    return communities(pairs).select(
+        F.col("node").alias("station_id"), F.col("community").alias("community_id"),
+        F.col("degree").alias("trips"), F.col("inside").alias("trips_inside"),
+    )
