@@ -9,6 +9,8 @@ a stop (or a crash) resumes from the checkpoint without reprocessing or skipping
   repeats dropped by streaming deduplication on ``(trip_id, received_at)``) in a Parquet table
   written by the exactly-once file sink; :func:`latest_trips` resolves it to the latest version
   per trip.
+- :func:`start_trip_merge` adds daily arrival batches to a trip table without any state: the sink
+  records the batches that are in, and :func:`latest_trips` lets later versions replace earlier ones.
 - :func:`stream_monthly_revenue` keeps the ``(month, bike_type)`` trip counts as streaming
   state and rewrites the small revenue table after every micro-batch.
 - :func:`stream_threshold_alerts` keeps ``(month, bike_type, date)`` counts as state, re-evaluates
@@ -29,6 +31,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from spokeshare.functions.calendar import month_start, trip_date
@@ -71,6 +74,25 @@ def ingest_trip_versions(
     _run(writer, "trip_versions")
 
 
+def start_trip_merge(
+    spark: SparkSession, batches_dir: str, table_dir: str, checkpoint_dir: str,
+    files_per_batch: int | None = 1,
+) -> StreamingQuery:
+    """Start adding all batches that have arrived to the trip table in ``table_dir``; await the result.
+
+    It may be stopped at any point, also within a batch. The next start goes on with the first batch
+    that is not recorded as complete, and readers never see files of an incomplete one. Read the table
+    with :func:`latest_trips`: a trip's later ``received_at`` wins, older or equal records change nothing.
+    """
+    writer = (
+        read_feed(spark, batches_dir, files_per_batch)
+        .writeStream.format("parquet")
+        .option("path", table_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return writer.trigger(availableNow=True).queryName("trip_merge").start()
+
+
 def latest_trips(spark: SparkSession, versions_dir: str) -> DataFrame:
     """The deduplicated trip table: the latest stored version of every trip id."""
     return latest_per_key(spark.read.parquet(versions_dir), ["trip_id"], "received_at")

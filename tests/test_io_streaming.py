@@ -1,15 +1,17 @@
-"""CSV round trips, batch upserts with a stop and restart, and streaming jobs on a small feed."""
+"""CSV round trips, a batch merge with a stop and restart, and streaming jobs on a small feed."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spokeshare.plans import economics, quality
 from spokeshare.sources.csv import read_stations_csv, read_trips_csv, write_csv
 from spokeshare.sources.tables import MissingColumnError
-from spokeshare.streaming import batches, feed
+from spokeshare.streaming import feed
 from tests import fixtures as fx
 
 T = dt.datetime
@@ -54,20 +56,29 @@ def test_stations_csv_booleans_and_missing_column(spark, scratch):
         read_stations_csv(spark, bad)
 
 
-def test_batch_upsert_survives_stop(spark, scratch):
+def test_merge_goes_on_after_a_stop_within_a_batch(spark, scratch):
     trips = fx.trips(spark, _feed_rows())
-    by_day = trips.withColumn("d", F.to_date("received_at"))
-    days = sorted(r.d for r in by_day.select("d").distinct().collect())
-    bs = [(d.isoformat(), by_day.where(F.col("d") == F.lit(d)).drop("d")) for d in days]
-    table = os.path.join(scratch, "target")
-    with pytest.raises(batches.BatchStop):
-        batches.apply_batches(spark, table, bs, stop_after_layer=bs[1][0])
-    assert batches.committed_batches(spark, table) == [bs[0][0]]
-    applied = batches.apply_batches(spark, table, bs)
-    assert applied == [b for b, _ in bs[1:]]
-    assert batches.apply_batches(spark, table, bs) == []
-    got = sorted(batches.read_table(spark, table).collect())
-    assert got == sorted(quality.dedupe_trips(trips).collect())
+    days = sorted(r.d for r in trips.select(F.to_date("received_at").alias("d")).distinct().collect())
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "ckpt"))
+    _write_feed(spark, trips, src, days)
+    # The third day's file is cut short for the test, so its batch stops after the day before is read.
+    third = sorted(glob.glob(os.path.join(src, "*", "*.parquet")), key=os.path.getmtime)[2]
+    arrived = os.path.getmtime(third)
+    with open(third, "rb") as f:
+        whole = f.read()
+    with open(third, "wb") as f:
+        f.write(whole[:100])
+    os.utime(third, (arrived, arrived))
+    with pytest.raises(StreamingQueryException):
+        feed.start_trip_merge(spark, src, table, ckpt, 2).awaitTermination()
+    early = trips.where(F.to_date("received_at") <= F.lit(days[1]))
+    assert sorted(feed.latest_trips(spark, table).collect()) == sorted(quality.dedupe_trips(early).collect())
+    with open(third, "wb") as f:
+        f.write(whole)
+    for _ in range(2):  # the second start finds nothing to do
+        feed.start_trip_merge(spark, src, table, ckpt, 2).awaitTermination()
+        assert spark.read.parquet(table).count() == trips.count()
+    assert sorted(feed.latest_trips(spark, table).collect()) == sorted(quality.dedupe_trips(trips).collect())
 
 
 def _write_feed(spark, trips, src, days, first=0):

@@ -1,9 +1,8 @@
-"""Late feed data, stopped commits, written tables, and analyses with hand-computed results."""
+"""Late feed data, written tables, and analyses with hand-computed results."""
 
 import datetime as dt
 import glob
 import os
-import shutil
 
 import numpy as np
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokeshare import jobs
 from spokeshare.plans import durations, economics, forecast, quality, report, scenarios, utilization
-from spokeshare.streaming import batches, feed
+from spokeshare.streaming import feed
 from tests import fixtures as fx
 
 T = dt.datetime
@@ -63,25 +62,6 @@ def test_cleared_alerts_stay_cleared(spark, scratch):
     assert feed.current_alerts(spark, out).count() == 0
 
 
-@pytest.mark.parametrize("lost", [(0,), (1,), (0, 1), (2,)])
-def test_restart_after_lost_commit_files(spark, scratch, lost):
-    trips = fx.trips(spark, [(T(2025, 6, 1, 8), float(v), 1, "classic", "Casual", i, T(2025, 6, 1 + v)) for i in range(6) for v in range(i + 1)])
-    days = [(str(d), trips.where(F.dayofmonth("received_at") == d)) for d in range(1, 7)]
-    table = os.path.join(scratch, "table")
-    batches.apply_batches(spark, table, days, batches_per_commit=2)
-    commits = sorted(glob.glob(os.path.join(table, "_commits", "part-*.parquet")), key=os.path.getmtime)
-    assert len(commits) == 3  # one file for each layer
-    for i in lost:
-        shutil.move(commits[i], os.path.join(scratch, f"lost-{i}"))
-    applied = batches.apply_batches(spark, table, days, batches_per_commit=2)
-    assert len(applied) == 2 * len(lost)
-    want = sorted(quality.dedupe_trips(trips).collect())
-    assert sorted(batches.read_table(spark, table).collect()) == want
-    batches.compact(spark, table)
-    assert batches.apply_batches(spark, table, days) == []
-    assert sorted(batches.read_table(spark, table).collect()) == want
-
-
 def test_clean_and_quarantine_tables_add_up(spark, sf001, checkpoints):
     from spokeshare.session import output_dir
 
