@@ -34,8 +34,8 @@ def groupings(nodes):
             yield [*rest[:i], [nodes[0], *rest[i]], *rest[i + 1 :]]
 
 
-def found(spark, links):
-    rows = communities(spark.createDataFrame(links, LINKS)).collect()
+def found(spark, links, **options):
+    rows = communities(spark.createDataFrame(links, LINKS), **options).collect()
     return {r.node: r.community for r in rows}, rows
 
 
@@ -71,6 +71,14 @@ def test_planted_groups_are_found_whatever_the_order(spark):
     assert found(spark, [(b, a, w) for a, b, w in links])[0] == group
 
 
+def test_many_blocks_settle_together(spark):
+    rng = random.Random(4)
+    links = [(a, b, rng.randint(1, 9)) for a, b in itertools.combinations(range(40), 2) if a % 4 == b % 4 or rng.random() < 0.2]
+    group, _ = found(spark, links, block_nodes=8)
+    assert_settled(links, group)
+    assert quality(links, group) >= quality(links, {n: n % 4 for n in range(40)}) - 0.02
+
+
 def test_no_links_give_no_rows(spark):
     assert found(spark, []) == ({}, [])
 
