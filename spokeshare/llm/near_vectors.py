@@ -22,7 +22,7 @@ from spokeshare.llm.components import components
 
 SHARD_VECTORS, QUERY_BLOCK = 8192, 2048
 #: Queries that are compared at a time.
-TOGETHER = 512
+TOGETHER = 256
 #: Single precision may miss a similarity by this much; what lies within is decided in double precision.
 ROUNDING = 1e-5
 
@@ -33,16 +33,6 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / scale / np.linalg.norm(rows / scale, axis=1, keepdims=True)
 
 
-def candidates(queries: np.ndarray, rows: np.ndarray, least: float) -> np.ndarray:
-    """All pairs (query, row) of at least this similarity in single precision."""
-    queries, rows = queries.astype(np.float32), rows.astype(np.float32)
-    pairs = [np.empty((2, 0), np.int64)]
-    for first in range(0, len(queries), TOGETHER):
-        q, row = np.nonzero(queries[first : first + TOGETHER] @ rows.T >= least)
-        pairs.append(np.stack([first + q, row]))
-    return np.hstack(pairs)
-
-
 def least_reached(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each node, the least id among the nodes that links a-b reach."""
     reached = ids.copy()
@@ -56,20 +46,26 @@ def least_reached(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def linked_nodes(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, similarity: float) -> pd.DataFrame:
-    """Links between a block of queries and a shard, as one row for each node that has any.
+    """Links between a block of queries and a shard, as a row for each node that has any.
 
     id; least: the least id that these links reach, so that the rows span the links' components;
-    n: vectors linked with the node as a query, equal ones counted each.
+    n: vectors linked with the node as a query, equal ones counted each. `TOGETHER` queries at a time
+    are compared and summed up, and a vector of the shard may have a row for each time.
     """
     queries, rows = unit(queries), unit(rows)
-    q, row = candidates(queries, rows, similarity - ROUNDING)
-    parts = range(0, len(q), 65_536)
-    cosines = [(queries[q[i : i + 65_536]] * rows[row[i : i + 65_536]]).sum(axis=1) for i in parts]
-    sure = (np.concatenate([*cosines, np.empty(0)]) >= similarity) & (query_ids[q] != ids[row])
-    q, row = q[sure], row[sure]
-    nodes, at = np.unique(np.concatenate([query_ids[q], ids[row]]), return_inverse=True)
-    n = np.bincount(at[: len(q)], weights[row], minlength=len(nodes)).astype(np.int64)
-    return pd.DataFrame({"id": nodes, "least": least_reached(at[: len(q)], at[len(q) :], nodes), "n": n})
+    single = rows.astype(np.float32).T
+    found = [pd.DataFrame({"id": ids[:0], "least": ids[:0], "n": ids[:0]})]
+    for first in range(0, len(queries), TOGETHER):
+        own, names = queries[first : first + TOGETHER], query_ids[first : first + TOGETHER]
+        q, row = np.nonzero(own.astype(np.float32) @ single >= similarity - ROUNDING)
+        parts = range(0, len(q), 65_536)
+        cosines = [(own[q[i : i + 65_536]] * rows[row[i : i + 65_536]]).sum(axis=1) for i in parts]
+        sure = (np.concatenate([*cosines, np.empty(0)]) >= similarity) & (names[q] != ids[row])
+        q, row = q[sure], row[sure]
+        nodes, at = np.unique(np.concatenate([names[q], ids[row]]), return_inverse=True)
+        n = np.bincount(at[: len(q)], weights[row], minlength=len(nodes)).astype(np.int64)
+        found.append(pd.DataFrame({"id": nodes, "least": least_reached(at[: len(q)], at[len(q) :], nodes), "n": n}))
+    return pd.concat(found, ignore_index=True)
 
 
 def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFrame:
@@ -87,17 +83,20 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFram
     # Few rows, and each much work: an explicit number of partitions, which Spark doesn't merge again.
     tasks = partitions_for(embeddings.sparkSession, distinct.count(), QUERY_BLOCK)
     in_shards = dealt.withColumn("shard", vectors.dealt(F.col("shards"), 1)).repartition(tasks, "label", "shard")
-    shards = staged(vectors.packed(in_shards, "label", "shard", weight="copies"), "vector-shards")
-    asked = vectors.packed(dealt.withColumn("block", vectors.dealt(F.col("blocks"), 2)), "label", "block")
-    asked = asked.select("label", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    pairs = asked.join(shards, "label").select("query_ids", "queries", "ids", "vectors", "weights").repartition(tasks)
+    shards = vectors.packed(in_shards, "label", "shards", "blocks", "shard", weight="copies")
+    asked = vectors.packed(dealt.withColumn("block", vectors.dealt(F.col("blocks"), 2)), "label", "shards", "blocks", "block")
+    visits = vectors.visited(shards, asked, "label", tasks=tasks)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, shard = None, ()
         for batch in batches:
-            for query_ids, queries, ids, rows, weights in batch.itertuples(index=False):
-                yield linked_nodes(*vectors.unpacked(query_ids, queries), *vectors.unpacked(ids, rows), np.frombuffer(weights, np.int64), similarity)
+            for label, number, block, ids, rows, weights in batch.itertuples(index=False):
+                if block < 0:
+                    held, shard = (label, number), (*vectors.unpacked(ids, rows), np.frombuffer(weights, np.int64))
+                elif held == (label, number):  # a shard that no vector was dealt to has no row
+                    yield linked_nodes(*vectors.unpacked(ids, rows), *shard, similarity)
 
-    found = staged(pairs.mapInPandas(search, "id long, least long, n long"), "vector-links")
+    found = staged(visits.mapInPandas(search, "id long, least long, n long"), "vector-links")
     joined = components(found.select("id", "least"))
     own = labelled.join(distinct, ["label", "embedding"]).select("vec_id", "first", "copies")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeshare.llm import vectors
-from spokeshare.llm.common import staged
+from spokeshare.llm.common import partitions_for
 
 PROJECTIONS = 8
 CONFIDENCE = 0.98
@@ -145,26 +145,28 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
     go to the smaller vec_id, and a query's own row is no candidate of its. Queries with fewer
     candidates get all. Vectors that are null, zero, or hold null or non-finite components take no
     part. Every vector is indexed, in shards of about SHARD_VECTORS; queries visit every shard in
-    blocks, and a shard passes on k results for each query.
+    blocks, and a shard passes on k results for each query. Needs distinct vec_ids in `queries`.
     """
     rows = vectors.usable(embeddings.select("vec_id", "embedding"))
     size = rows.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()
     shards, longest = max(1, -(-size[0] // SHARD_VECTORS)), math.sqrt(size[1] or 0) * (1 + 1e-9)
-    index = staged(vectors.packed(rows.withColumn("shard", vectors.dealt(shards, 1)), "shard"), "vector-shards")
     asked = vectors.usable(queries.select("vec_id", "embedding"))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = vectors.packed(asked.withColumn("block", vectors.dealt(blocks, 2)), "block").select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    pairs = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, "shard")
+    numbers = {"shards": F.lit(shards), "blocks": F.lit(blocks)}
+    index = vectors.packed(rows.withColumn("shard", vectors.dealt(shards, 1)), "shard").withColumns(numbers)
+    asked = vectors.packed(asked.withColumn("block", vectors.dealt(blocks, 2)), "block").withColumns(numbers)
+    tasks = partitions_for(embeddings.sparkSession, shards * -(-blocks // vectors.VISITS), 1)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        built: dict[int, Shard] = {}
+        held, shard = None, None
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.shard not in built:
-                    built = {row.shard: Shard(*vectors.unpacked(row.ids, row.vectors), longest)}
-                query_ids, ids, scores = built[row.shard].search(*vectors.unpacked(row.query_ids, row.queries), k)
-                yield pd.DataFrame({"query_id": query_ids, "vec_id": ids, "score": scores})
-
-    found = pairs.select("shard", "query_ids", "queries", "ids", "vectors").mapInPandas(search, "query_id long, vec_id long, score double")
+            for number, block, ids, own in batch.itertuples(index=False):
+                if block < 0:
+                    held, shard = number, Shard(*vectors.unpacked(ids, own), longest)
+                elif held == number:  # a shard that no vector was dealt to has no row
+                    query_ids, found_ids, scores = shard.search(*vectors.unpacked(ids, own), k)
+                    yield pd.DataFrame({"query_id": query_ids, "vec_id": found_ids, "score": scores})
+
+    found = vectors.visited(index, asked, tasks=tasks).mapInPandas(search, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "ids binary, vectors binary"
+#: Query blocks that visit one copy of a shard.
+VISITS = 64
 
 
 def usable(embeddings: DataFrame) -> DataFrame:
@@ -45,3 +47,22 @@ def unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
 def dealt(n_blocks: Column | int, seed: int) -> Column:
     """A block for each row by a seeded hash of its id."""
     return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n_blocks) if isinstance(n_blocks, int) else n_blocks).cast("int")
+
+
+def visited(shards: DataFrame, queries: DataFrame, *keys: str, tasks: int) -> DataFrame:
+    """Rows for tasks that search shards: each shard, followed by the query blocks that visit it.
+
+    Both inputs are packed blocks with `keys` and with `shards` and `blocks`, the numbers of shards and
+    query blocks there are for these keys; one has its `shard`, the other its `block`. Every block visits
+    every shard. A shard is sent once for `VISITS` blocks, and a task holds one shard at a time. Returns
+    keys, shard, block (-1: the shard itself), ids, vectors and the shards' weights, if they have any.
+    """
+    weights = ["weights"] if "weights" in shards.columns else []
+    columns = [*keys, "shard", "part", "block", "ids", "vectors", *weights]
+    parts = F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / VISITS).cast("int"))
+    held = shards.withColumn("part", F.explode(parts)).withColumn("block", F.lit(-1))
+    visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    visits = visits.withColumn("part", F.floor(F.col("block") / VISITS).cast("int")).withColumns({w: F.lit(None).cast("binary") for w in weights})
+    rows = held.select(columns).union(visits.select(columns))
+    where = [*keys, "shard", "part"]
+    return rows.repartition(tasks, *where).sortWithinPartitions(*where, "block").drop("part")

@@ -2,11 +2,12 @@
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from spokeshare.llm import minhash, mixing, near_vectors, neighbours
+from spokeshare.llm import minhash, mixing, near_vectors, neighbours, vectors
 from spokeshare.llm.components import components
 from tests.llm.conftest import prose
 
@@ -189,3 +190,28 @@ def test_rare_links_between_blocks_are_all_found(seed):
     assert len(q) >= 40
     assert dict(there[there["n"] > 0][["id", "n"]].to_numpy().tolist()) == collections.Counter(query_ids[q].tolist())
     assert dict(back[back["n"] > 0][["id", "n"]].to_numpy().tolist()) == collections.Counter(ids[row].tolist())
+
+
+def test_blocks_visit_every_shard_and_shards_come_first(spark):
+    shards = spark.createDataFrame([("x", 2, 130, s, b"i", b"v", b"w") for s in (0, 1)], "label string, shards int, blocks int, shard int, ids binary, vectors binary, weights binary")
+    blocks = spark.createDataFrame([("x", 2, 130, b, b"q", b"v") for b in range(130)], "label string, shards int, blocks int, block int, ids binary, vectors binary")
+    parts = vectors.visited(shards, blocks, "label", tasks=5).rdd.glom().collect()
+    seen = collections.Counter()
+    for rows in parts:
+        held = None
+        for r in rows:
+            held = r.shard if r.block < 0 else held
+            assert held == r.shard
+            seen[r.shard, r.block] += 1
+    assert seen == {(s, b): 3 if b < 0 else 1 for s in (0, 1) for b in range(-1, 130)}
+
+
+def test_dense_blocks_need_little_memory():
+    rng = np.random.default_rng(5)
+    alike = 1 + rng.normal(scale=0.001, size=(8192, 16))
+    tracemalloc.start()
+    found = near_vectors.linked_nodes(np.arange(2048), alike[:2048], np.arange(8192), alike, np.ones(8192, np.int64), 0.98)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["least"]) == {0}
+    assert found.groupby("id")["n"].sum()[:2048].eq(8191).all() and peak < 500e6
