@@ -15,8 +15,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _to_least(links: DataFrame, kept: str) -> DataFrame:
     """Link every neighbour b of a to the least node around a.
 
-    The least nodes come from a partial aggregate, so a node with very many links costs one row
-    per task there, and the join back is an inner join whose large partitions Spark can split.
+    The least nodes come from a partial aggregate, so a node with very many links costs one row per
+    task there. For the join back its links meet in one task, as pairs of ids that are not held in
+    memory; where that is too many, leave out nodes that are copies of others.
     """
     least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     return links.join(least, "a").where(kept).select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -203,9 +203,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     marked = staged(signed(documents, percent), "signatures")
     usable = marked.where("doc_id is not null and n_shingles > 0")
     # Equal sets: one representative each.
-    first = usable.groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = staged(usable.select("doc_id", "same").join(first, "same").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")), "copies")
-    distinct = usable.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
+    # Staged, so that Spark can split the join where one text has very many copies.
+    first = staged(usable.groupBy("same").agg(F.min("doc_id").alias("first")), "firsts")
+    copies = staged(usable.select("doc_id", "same").join(first, "same").where("doc_id <> first").select("doc_id", "first"), "copies")
+    distinct = usable.join(copies, "doc_id", "left_anti")
     banded = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
     centres = banded.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = staged(banded.join(centres, "band"), "bands")
@@ -220,8 +221,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     clustered = components(open_members.join(several.select("band"), "band", "left_semi").select("centre", "id"))
     units = in_block_pairs(clustered.select(F.col("component_id").alias("cluster"), "id")).join(sets, "id")
     rest = units.groupBy("cluster", "first", "second").applyInPandas(lambda unit: forest(unit, percent), "a long, b long")
-    found = components(copies.union(links).union(rest))
-    return marked.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    # Copies take no part in the search for components: each has that of its representative.
+    joined = staged(components(links.union(rest)), "components")
+    copied = copies.join(joined, copies["first"] == joined["id"], "left").select("doc_id", F.coalesce("component_id", "first").alias("component_id"))
+    found = joined.withColumnRenamed("id", "doc_id").unionByName(copied)
+    return marked.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
