@@ -126,13 +126,14 @@ def ebike_rebalancing_plan(trips: DataFrame, trip_ends: DataFrame, stations: Dat
         F.max(F.when(F.col("gain") > 0, F.col("station_id"))).alias("surplus"),
         F.max(F.when(F.col("gain") < 0, F.col("station_id"))).alias("missing"),
     )
-    by_place = Window.partitionBy("move_date").orderBy("until")
-    ahead = by_place.rowsBetween(0, Window.unboundedFollowing)
+    # From the far end back, the last station met is the one that a piece belongs to.
+    backwards = Window.partitionBy("move_date").orderBy(F.desc("until"))
+    met = backwards.rowsBetween(Window.unboundedPreceding, 0)
     moves = cuts.select(
         "move_date",
-        F.first("surplus", ignorenulls=True).over(ahead).alias("from_station_id"),
-        F.first("missing", ignorenulls=True).over(ahead).alias("to_station_id"),
-        (F.col("until") - F.lag("until", 1, 0).over(by_place)).alias("bikes"),
+        F.last("surplus", ignorenulls=True).over(met).alias("from_station_id"),
+        F.last("missing", ignorenulls=True).over(met).alias("to_station_id"),
+        (F.col("until") - F.lead("until", 1, 0).over(backwards)).alias("bikes"),
     )
     both = moves.where("from_station_id is not null and to_station_id is not null")
     return both.groupBy("move_date", "from_station_id", "to_station_id").agg(F.sum("bikes").alias("bikes"))

@@ -49,3 +49,8 @@ def test_rates_read_the_trips_once(spark, sf001, name):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert sum("FileScan parquet" in line and "trips.parquet" in line for line in final.splitlines()) == 1
+
+
+def test_rebalancing_never_looks_ahead_from_every_station(spark, sf001):
+    # Spark goes through such a frame again for each row: the square of a date's stations.
+    assert "unboundedfollowing" not in _plan(jobs.ebike_rebalancing_plan(spark, sf001)).lower()
