@@ -20,7 +20,8 @@ IDLE_DAYS = 7
 
 def ridden(trips: DataFrame, trip_bikes: DataFrame) -> DataFrame:
     """Latest trip versions that have a start, with their `bike_id`, NULL where it is unknown."""
-    return dedupe_trips(trips).where("trip_start_time is not null").join(trip_bikes.select("trip_id", "bike_id").distinct(), "trip_id", "left")
+    bikes = trip_bikes.select("trip_id", "bike_id").repartition("trip_id").distinct()  # dealt once, as the join needs them
+    return dedupe_trips(trips).where("trip_start_time is not null").join(bikes, "trip_id", "left")
 
 
 def observed_fleet(trips: DataFrame, trip_bikes: DataFrame, bike_types: DataFrame) -> DataFrame:

@@ -22,17 +22,25 @@ DAY, HOUR = 86_400, 3_600
 STAY = "struct({} as station_id, {} as since, {} as until)"
 
 
-def bike_stays(trips: DataFrame, trip_ends: DataFrame, trip_bikes: DataFrame) -> DataFrame:
-    """Where bikes stood: station_id, since, until, in seconds since 1970 on the local clock.
+def timed_rides(trips: DataFrame, trip_ends: DataFrame, trip_bikes: DataFrame) -> DataFrame:
+    """Latest trip versions that have a start: trip_id, bike_id, start, end, from, to.
+
+    Times are in seconds since 1970 on the local clock, stations and bike NULL where unknown.
+    """
+    ends = trip_ends.select("trip_id", "end_station_id").repartition("trip_id").distinct()
+    times = {name: F.expr(f"timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', {column})") for name, column in (("start", "trip_start_time"), ("end", "trip_end_time"))}
+    versions = trips.select("trip_id", "received_at", "trip_start_time", "trip_end_time", "start_station_id")
+    known = ridden(versions, trip_bikes).join(ends, "trip_id", "left").withColumns(times).withColumn("end", F.greatest("start", "end"))
+    return known.select("trip_id", "bike_id", "start", "end", F.col("start_station_id").alias("from"), F.col("end_station_id").alias("to"))
+
+
+def bike_stays(rides: DataFrame) -> DataFrame:
+    """Where bikes stood between `timed_rides`: station_id, since, until.
 
     A bike that starts elsewhere than it was left was moved half-way between. It stood at its first
     station from the first date on, and counts at its last for a week, after which it is taken for
     broken or lost.
     """
-    ends = trip_ends.select("trip_id", "end_station_id").distinct()
-    times = {name: F.expr(f"timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', {column})") for name, column in (("start", "trip_start_time"), ("end", "trip_end_time"))}
-    known = ridden(trips, trip_bikes).join(ends, "trip_id", "left").withColumns(times).withColumn("end", F.greatest("start", "end"))
-    rides = staged(known.select("trip_id", "bike_id", "start", "end", F.col("start_station_id").alias("from"), F.col("end_station_id").alias("to")), "rides")
     period = rides.agg((F.min("start") - F.min("start") % DAY).alias("opens"), (F.max("start") - F.max("start") % DAY + DAY).alias("closes"))
     by_bike = Window.partitionBy("bike_id").orderBy("start", "trip_id")
     before = {c: F.lag(c).over(by_bike).alias(f"last_{c}") for c in ("end", "to")}
@@ -56,9 +64,10 @@ def empty_hours(stays: DataFrame, stations: DataFrame, first: int, last: int) ->
     changes = stays.select(F.explode(F.expr("array(struct(station_id, since as at, 1 as change), struct(station_id, until as at, -1 as change))")).alias("c")).select("c.*")
     # A change of nothing at midnight opens every date.
     midnights = stations.select("station_id", F.explode(F.sequence(F.lit(first * DAY), F.lit(last * DAY), F.lit(DAY))).alias("at"), F.lit(0).alias("change"))
-    moments = changes.join(stations, "station_id", "left_semi").unionByName(midnights).groupBy("station_id", F.expr(f"at div {DAY}").alias("day"), "at").agg(F.sum("change").alias("change"))
-    moments = staged(moments, "stock-changes")
-    dates = moments.groupBy("station_id", "day").agg(F.sum("change").alias("change"))
+    changes = changes.join(stations, "station_id", "left_semi").unionByName(midnights).withColumn("day", F.expr(f"at div {DAY}"))
+    dates = changes.groupBy("station_id", "day").agg(F.sum("change").alias("change"))
+    # Dealt by date at once, the changes stay where they are for the sums by moment and over the date.
+    moments = changes.repartition("station_id", "day").groupBy("station_id", "day", "at").agg(F.sum("change").alias("change"))
     earlier = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     opening = dates.select("station_id", "day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("opening"))
     by_date = Window.partitionBy("station_id", "day").orderBy("at")
@@ -77,15 +86,17 @@ def lost_demand_by_station(trips: DataFrame, trip_ends: DataFrame, trip_bikes: D
     station's over all hours. A station that never had a bike loses nothing that could be told.
     """
     known = stations.select("station_id").distinct()
+    rides = staged(timed_rides(trips, trip_ends, trip_bikes), "rides")
     started = staged(
-        ridden(trips, trip_bikes).groupBy(F.col("start_station_id").alias("station_id"), F.datediff(F.to_date("trip_start_time"), F.lit("1970-01-01")).alias("day"), F.hour("trip_start_time").alias("hour")).agg(F.count("*").alias("n")),
+        rides.groupBy(F.col("from").alias("station_id"), F.floor(F.col("start") / DAY).cast("int").alias("day"), F.expr(f"pmod(start, {DAY}) div {HOUR}").cast("int").alias("hour")).agg(F.count("*").alias("n")),
         "departures",
     )
     first, last = started.agg(F.min("day"), F.max("day")).first()
     if first is None:
         return known.select("station_id", F.lit(0.0).alias("empty_hours"), F.lit(0).cast("long").alias("departures"), F.lit(0.0).alias("lost_trips"), F.lit(None).cast("double").alias("lost_pct"))
     weekend = ((F.col("day") + 3) % 7 >= 5).alias("weekend")  # day 0 was a Thursday
-    empty = empty_hours(bike_stays(trips, trip_ends, trip_bikes), known, first, last).groupBy("station_id", weekend, "hour").agg(F.sum("empty").alias("empty"))
+    stays = staged(bike_stays(rides), "stays")
+    empty = empty_hours(stays, known, first, last).groupBy("station_id", weekend, "hour").agg(F.sum("empty").alias("empty"))
     left = started.groupBy("station_id", weekend, "hour").agg(F.sum("n").alias("n"))
     calendar = trips.sparkSession.range(first, last + 1).select(F.col("id").alias("day")).groupBy(weekend).agg((F.count("*") * HOUR).alias("open"))
     slots = known.join(calendar).select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from spokeshare.plans import lost_demand
+from spokeshare.plans.bikes import ridden
 from spokeshare.sources.tables import STATIONS_SCHEMA, TRIP_BIKES_SCHEMA, TRIP_ENDS_SCHEMA
 from tests import fixtures as fx
 
@@ -82,3 +83,10 @@ def test_recovers_removed_demand(spark):
 
 def test_without_trips(spark):
     assert found(spark, {}, [1]) == {1: (0.0, 0, 0.0)}
+
+
+def test_trips_are_resolved_once_and_only_with_the_columns_in_use(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(lost_demand, "ridden", lambda trips, bikes: seen.append(set(trips.columns)) or ridden(trips, bikes))
+    assert found(spark, {1: [(5, 10, 1, 1)]}, [1])[1][1] == 1
+    assert seen == [{"trip_id", "received_at", "trip_start_time", "trip_end_time", "start_station_id"}]
