@@ -5,6 +5,9 @@ as text with the header, check that the required names are present, and cast by
 columns are dropped and column order never matters. Fields follow RFC 4180: quoted when they
 hold commas, quotes (doubled) or line breaks; empty fields are NULL; the text ``NA`` stays text;
 leading and trailing blanks are kept.
+
+A file whose quoted fields may hold line breaks can only be read from its start, by a single task. Most
+files hold none, which one parallel look at their lines tells; those are split among tasks.
 """
 
 from __future__ import annotations
@@ -28,9 +31,32 @@ CSV_OPTIONS = {
 }
 
 
+def files_with_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files of which some field holds a line break: a line there has an odd number of quotes.
+
+    A return inside a line may be part of a field too.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    inner_return = F.instr(line, "\r").between(1, F.length(line) - 1)
+    lines = spark.read.text(path, lineSep="\n").where((quotes % 2 == 1) | inner_return)
+    return [r.file_path for r in lines.select("_metadata.file_path").distinct().collect()]
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of headed CSV as text, every file without line breaks in its fields split among tasks."""
+    whole = spark.read.options(**CSV_OPTIONS).csv(path)
+    lines = spark.read.options(**CSV_OPTIONS | {"multiLine": "false"}).schema(whole.schema).csv(path)
+    broken = files_with_breaks(spark, path)
+    if not broken:
+        return lines
+    is_broken = F.col("_metadata.file_path").isin(broken)
+    return lines.where(~is_broken).union(whole.where(is_broken))
+
+
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, table: str) -> DataFrame:
     """Read headed CSV as text and cast each declared column by its header name."""
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = read_csv_text(spark, path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise MissingColumnError(f"{table} CSV is missing required column(s): {', '.join(missing)}")

@@ -39,6 +39,24 @@ def test_trips_csv_round_trip(spark, scratch):
     assert sorted(back.collect(), key=repr) == sorted(trips.collect(), key=repr)
 
 
+def test_trips_csv_files_without_line_breaks_are_split_among_tasks(spark, scratch):
+    # Made-up trips: one file of 200 plain lines, and one in which fields hold breaks of both kinds.
+    day = T(2025, 6, 1)
+    plain = fx.trips(spark, [(day, 1.0, 1, 'a "b", c', " Casual ", i, day) for i in range(200)])
+    broken = fx.trips(spark, [(day, 1.0, 1, "line\nbreak", "one\rreturn", 200 + i, day) for i in range(3)])
+    path = os.path.join(scratch, "split files")
+    for name, trips in (("plain", plain), ("broken", broken)):
+        write_csv(trips, os.path.join(path, name), files=1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert read_trips_csv(spark, os.path.join(path, "plain")).rdd.getNumPartitions() > 2
+        both = read_trips_csv(spark, os.path.join(path, "*")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(both, key=repr) == sorted(plain.union(broken).collect(), key=repr)
+
+
 def test_stations_csv_booleans_and_missing_column(spark, scratch):
     path = os.path.join(scratch, "stations.csv")
     with open(path, "w") as f:
