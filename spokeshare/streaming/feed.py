@@ -20,8 +20,8 @@ a stop (or a crash) resumes from the checkpoint without reprocessing or skipping
 
 No record is ever too late: corrections and backfilled files count whenever they arrive. So the
 two per-trip states hold an entry for every record version or trip and grow with the feed. They
-are spread over the shuffle partitions; on a large feed keep them on the executors' disks with
-``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider. The monthly
+are spread over the shuffle partitions and lie on the executors' disks, in Spark's RocksDB state
+store, unless the session names another (see :data:`TRIP_STATE`). The monthly
 aggregates are bounded by months x types (x dates), independent of the number of trips.
 """
 
@@ -43,6 +43,16 @@ from spokeshare.sources.tables import TRIPS_SCHEMA
 #: The default of a week would lose backfills.
 OLDEST_FILE = "36500d"
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+#: Settings for state that grows with the feed. Spark's default store holds all of it in the heap; this
+#: one keeps it on disk behind small write buffers, and saves only the changes of each micro-batch.
+TRIP_STATE = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.writeBufferSizeMB": "16",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """The trip feed as a stream of typed rows, oldest files first."""
@@ -52,8 +62,17 @@ def read_feed(spark: SparkSession, source_dir: str, files_per_batch: int | None
     return reader.parquet(source_dir).select(*TRIPS_SCHEMA.fieldNames())
 
 
-def _run(writer, name: str) -> None:
-    q = writer.trigger(availableNow=True).queryName(name).start()
+def _run(writer, name: str, settings: dict[str, str] | None = None) -> None:
+    """Run to the end of what has arrived, with `settings` where the session has none of its own."""
+    conf = SparkSession.active().conf
+    added = {k: v for k, v in (settings or {}).items() if conf.get(k, None) is None}
+    for key, value in added.items():
+        conf.set(key, value)
+    try:
+        q = writer.trigger(availableNow=True).queryName(name).start()
+    finally:  # a query keeps the settings that it started with
+        for key in added:
+            conf.unset(key)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -235,7 +254,7 @@ def stream_daily_departures(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
     )
-    _run(writer, "daily_departures")
+    _run(writer, "daily_departures", TRIP_STATE)
 
 
 def current_departures(spark: SparkSession, result_dir: str) -> DataFrame:

@@ -74,6 +74,17 @@ def test_stations_csv_booleans_and_missing_column(spark, scratch):
         read_stations_csv(spark, bad)
 
 
+@pytest.mark.parametrize("run", [feed.stream_daily_departures])
+def test_state_per_trip_lies_on_disk(spark, scratch, run):
+    source, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
+    fx.trips(spark, _feed_rows()).write.parquet(source)
+    provider = f"{feed.STATE_STORE}.providerClass"
+    before = spark.conf.get(provider, None)
+    run(spark, source, os.path.join(scratch, "out"), checkpoint)
+    assert glob.glob(os.path.join(checkpoint.replace("file:", ""), "state", "0", "*", "*.changelog"))
+    assert spark.conf.get(provider, None) == before
+
+
 def test_merge_goes_on_after_a_stop_within_a_batch(spark, scratch):
     trips = fx.trips(spark, _feed_rows())
     days = sorted(r.d for r in trips.select(F.to_date("received_at").alias("d")).distinct().collect())
