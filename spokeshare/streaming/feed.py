@@ -90,7 +90,7 @@ def ingest_trip_versions(
         .option("path", versions_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    _run(writer, "trip_versions")
+    _run(writer, "trip_versions", TRIP_STATE)
 
 
 def start_trip_merge(

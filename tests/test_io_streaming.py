@@ -74,7 +74,7 @@ def test_stations_csv_booleans_and_missing_column(spark, scratch):
         read_stations_csv(spark, bad)
 
 
-@pytest.mark.parametrize("run", [feed.stream_daily_departures])
+@pytest.mark.parametrize("run", [feed.ingest_trip_versions, feed.stream_daily_departures])
 def test_state_per_trip_lies_on_disk(spark, scratch, run):
     source, checkpoint = os.path.join(scratch, "feed"), os.path.join(scratch, "checkpoint")
     fx.trips(spark, _feed_rows()).write.parquet(source)
