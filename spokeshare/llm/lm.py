@@ -50,6 +50,8 @@ MOST = 15.0
 FREQUENT_SHARE = 2.0**-20
 #: Bytes of text that training reads, and tokens that are computed, at a time.
 TRAINING_TEXT, BATCH = 4 * TEXT_AT_ONCE, 1 << 17
+#: Tokens for each task of training.
+TOKENS_EACH = 6_000_000
 END = np.uint64(0x5DEECE66D)
 LETTER_FACTORS = odd_numbers(3, np.uint64, 301)
 CLASS_FACTORS = odd_numbers(CLASSES, np.uint64, 302)
@@ -198,6 +200,15 @@ def expected_uses(words: Words, factors: np.ndarray, tokens: Tokens) -> np.ndarr
     return out
 
 
+def in_large_tasks(documents: DataFrame, tokens: int) -> DataFrame:
+    """All rows, in no more tasks than their tokens or the session's cores call for.
+
+    A task of training writes sums as large as the model, however little it reads, so that their number
+    must not follow the number of files.
+    """
+    return documents.coalesce(max(documents.sparkSession.sparkContext.defaultParallelism, -(-tokens // TOKENS_EACH)))
+
+
 def summed(documents: DataFrame, uses: Callable[[Tokens], np.ndarray], size: int) -> np.ndarray:
     """Add up `size` x FEATURES x outputs x ROWS uses over all rows of a column `text`."""
     shape = (size, FEATURES, OUTPUTS, ROWS)
@@ -372,7 +383,7 @@ def scored(documents: DataFrame, held_out_part: int = 2) -> DataFrame:
     counts = staged(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, occurrences, sizes = words_in(counts, max(1.0, total * FREQUENT_SHARE))
-    scorer = Scorer(train(training, words), words, np.log10(occurrences + 1.0))
+    scorer = Scorer(train(in_large_tasks(training, total), words), words, np.log10(occurrences + 1.0))
     shared = documents.sparkSession.sparkContext.broadcast(scorer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -160,3 +160,17 @@ def test_every_word_depends_on_the_word_before(spark, monkeypatch, share):
     scores = {r.doc_id: r.score for r in lm.scored(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     first = len(usual) * 60
     assert all(scores[k] > scores[first + k] + 0.1 for k in range(len(names)))
+
+
+def test_training_tasks_do_not_follow_the_number_of_files(spark, texts, monkeypatch):
+    tasks, summed = [], lm.summed
+
+    def noted(documents, *rest):
+        tasks.append(documents.rdd.getNumPartitions())
+        return summed(documents, *rest)
+
+    monkeypatch.setattr(lm, "summed", noted)
+    cores = spark.sparkContext.defaultParallelism
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5 * cores)
+    assert lm.scored(documents).count() == len(texts)
+    assert tasks == [cores] * len(lm.STEPS)
