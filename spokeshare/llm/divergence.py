@@ -22,8 +22,8 @@ from spokeshare.llm.common import parts_of, staged
 
 #: Everything between words, which are runs of ASCII letters and of characters beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Bytes of text whose words are counted together.
-TEXT_AT_ONCE = 32 << 20
+#: Bytes of text whose words are counted together; counting takes some 13 times as much memory.
+TEXT_AT_ONCE = 4 << 20
 #: Words in a shard, and cells (words times sources) that are computed together.
 WORDS_EACH = 50_000
 CELLS_AT_ONCE = 1 << 20
@@ -47,15 +47,16 @@ def counted(part: pa.RecordBatch) -> pa.Table:
     return pa.table({"lang": lang, "source": source, "term": encoded.dictionary.take(found["term"]), "n": found["n_sum"], "docs": found["n_count"]})
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """lang, source, term, n, docs over all whole texts."""
+def counted_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same for parts of bounded size, so that memory doesn't grow with a batch."""
+    for batch in batches:
+        for part in parts_of(batch, 2, TEXT_AT_ONCE):
+            yield from counted(part).to_batches()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts_of(batch, 2, TEXT_AT_ONCE):
-                yield from counted(part).to_batches()
 
-    partial = documents.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, n long, docs long")
+def word_counts(documents: DataFrame) -> DataFrame:
+    """lang, source, term, n, docs over all whole texts."""
+    partial = documents.select("lang", "source", "text").mapInArrow(counted_in_parts, "lang string, source string, term string, n long, docs long")
     return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 

@@ -4,8 +4,11 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spokeshare.llm import divergence, ranked_search, repeats
@@ -171,6 +174,23 @@ def test_divergence_of_many_shards(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(divergence_by_hand(rows, 10, 10))
 
 
+def memory_of_counting(texts):
+    """Most bytes that Arrow holds besides the texts, and the occurrences found."""
+    batch = pa.record_batch({"lang": ["x"] * len(texts), "source": ["p"] * len(texts), "text": texts})
+    held = pa.total_allocated_bytes()
+    n = sum(sum(part["n"].to_pylist()) for part in divergence.counted_in_parts(iter([batch])))
+    return pa.default_memory_pool().max_memory() - held, n
+
+
+def test_counting_words_needs_little_memory():
+    letters = np.random.default_rng(6).choice(np.frombuffer(b"abcdefgh  ", np.uint8), (6000, 4000))
+    texts = [row.tobytes().decode() for row in letters]
+    # A new process, as Arrow keeps its highest use since the start.
+    with ProcessPoolExecutor(1, mp_context=get_context("spawn")) as new:
+        most, n = new.submit(memory_of_counting, texts).result()
+    assert n == sum(len(t.split()) for t in texts) and most < 150e6
+
+
 def test_divergence_without_documents(no_documents):
     assert divergence.source_divergence(no_documents).count() == 0
 
